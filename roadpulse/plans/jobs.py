@@ -169,3 +169,11 @@ def update_history(store: ObservationStore, jams: DataFrame, alerts: DataFrame,
     daily = build_jam_history(store, of_days(jams, jam_days), None, scope=jam_days)
     acc = build_accident_history(store, of_days(alerts, alert_days), None, scope=alert_days)
     return daily, acc
+
+
+def update_jam_history(store: ObservationStore, jams: DataFrame, new_jams: DataFrame) -> DataFrame:
+    """Jam-only form of :func:`update_history`."""
+    days = touched_days(new_jams).checkpoint(eager=True)
+    keyed = jams.withColumn("bucket_day", F.to_date("date"))
+    rows = keyed.join(days, ["city_prefix", "bucket_day"], "left_semi").drop("bucket_day")
+    return build_jam_history(store, rows, None, scope=days)
