@@ -31,43 +31,56 @@ def ingest_files(store: ObservationStore, files: DataFrame, write_id: str, exclu
     valid records and rejects the rest.  ``exclude_write`` names an earlier
     attempt of this same write, whose bookkeeping is ignored so that a retry
     judges its files exactly as the first attempt did.
+
+    Bodies are parsed once; the records of stored files are exploded once,
+    each with its list of problems, and every output (three observation
+    tables, rejects, per-file counts) is a filter or aggregate of that frame.
     """
-    polls = FD.parse_polls(files).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = FD.duplicate_polls(polls)
+    polls = FD.parse_polls(files).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    keys = polls.select("file_path", "city_prefix", "landed_at", "readable", "accepted", "start_ms")
+    firsts = FD.duplicate_polls(keys).filter(F.col("duplicate_of").isNull())
     seen = store.read_polls().filter(F.col("status") == "stored")
     if exclude_write is not None:
         seen = seen.filter(F.col("write_id") != exclude_write)
-    seen_keys = seen.select("city_prefix", "start_ms").distinct()
-    fresh = accepted.filter(F.col("duplicate_of").isNull()).join(seen_keys, ["city_prefix", "start_ms"], "left_anti")
-    stored_files = fresh.select("file_path").withColumn("_stored", F.lit(True))
-
-    to_store = polls.join(stored_files, "file_path", "left_semi")
-    counts = []
+    fresh = firsts.join(seen.select("city_prefix", "start_ms").distinct(), ["city_prefix", "start_ms"], "left_anti")
+    stored_files = fresh.select("file_path")
+
+    recs = (
+        FD.feed_records(polls.join(stored_files, "file_path", "left_semi"))
+        .withColumn("problems", FD.record_problems_any(F.col("rec")))
+        .withColumn("valid", F.size("problems") == 0)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     for kind in KINDS:
-        rows = FD.flatten(to_store, kind)
+        rows = FD.typed_rows(recs.filter((F.col("kind") == kind) & F.col("valid")), kind)
         store.append_obs(kind, rows.drop("file_path"), write_id)
-        counts.append(rows.groupBy("file_path").agg(F.count(F.lit(1)).cast("int").alias(f"n_{kind}")))
 
-    rec_rejects = FD.feed_records(to_store).withColumn("problems", FD.record_problems_any(F.col("rec")))
-    rec_rejects = rec_rejects.filter(F.size("problems") > 0).select(
+    rec_rejects = recs.filter(~F.col("valid")).select(
         "file_path", "city_prefix", "kind", F.col("position").cast("int").alias("position"),
         F.array_join("problems", "; ").alias("reason"),
     )
-    file_rejects = FD.feed_rejects(files.join(polls.filter(~F.col("accepted")).select("file_path"), "file_path", "left_semi"))
-    rejects = file_rejects.unionByName(rec_rejects)
-    store.write_rejects(rejects, write_id)
-    n_rej = rec_rejects.groupBy("file_path").agg(F.count(F.lit(1)).cast("int").alias("n_rejected"))
+    file_rejects = keys.filter(~F.col("accepted")).select(
+        "file_path", "city_prefix", F.lit("poll").alias("kind"), F.lit(None).cast("int").alias("position"),
+        F.when(~F.col("readable"), F.lit("body is not a JSON object"))
+        .otherwise(F.lit("startTimeMillis missing or not an integer")).alias("reason"),
+    )
+    store.write_rejects(file_rejects.unionByName(rec_rejects), write_id)
+
+    def n_of(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("int")
 
+    counts = recs.groupBy("file_path").agg(
+        *[n_of((F.col("kind") == k) & F.col("valid")).alias(f"n_{k}") for k in KINDS],
+        n_of(~F.col("valid")).alias("n_rejected"),
+    )
     status = (
-        polls.select("file_path", "city_prefix", "landed_at", "accepted", "start_ms")
-        .join(stored_files, "file_path", "left")
+        keys.join(stored_files.withColumn("_stored", F.lit(True)), "file_path", "left")
+        .join(counts, "file_path", "left")
         .withColumn(
             "status",
             F.when(~F.col("accepted"), F.lit("rejected")).when(F.col("_stored"), F.lit("stored")).otherwise(F.lit("duplicate")),
         )
     )
-    for c in counts + [n_rej]:
-        status = status.join(c, "file_path", "left")
     status = status.select(
         "file_path", "city_prefix", "landed_at", "status", "start_ms",
         F.when(F.col("accepted"), millis_to_ts(F.col("start_ms"))).alias("georss_date"),
@@ -75,6 +88,7 @@ def ingest_files(store: ObservationStore, files: DataFrame, write_id: str, exclu
         F.coalesce(F.col("n_rejected"), F.lit(0)).cast("int").alias("n_rejected"),
     )
     store.write_polls(status, write_id)
+    recs.unpersist()
     polls.unpersist()
     return store.read_polls().filter(F.col("write_id") == write_id).drop("write_id")
 

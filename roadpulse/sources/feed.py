@@ -33,6 +33,19 @@ def select_kinds(kinds) -> list[str]:
     return out
 
 
+def spread(poll_files: DataFrame) -> DataFrame:
+    """Spread landed files over all cores when the scan yields fewer splits than cores.
+
+    A handful of large documents can arrive as one Parquet split; parsing is
+    the expensive step, so they are hash-spread by path first.  A scan that
+    already has enough splits (the normal case on a cluster) is left alone.
+    """
+    parallelism = poll_files.sparkSession.sparkContext.defaultParallelism
+    if poll_files.rdd.getNumPartitions() >= parallelism:
+        return poll_files
+    return poll_files.repartition(parallelism, "file_path")
+
+
 def parse_polls(poll_files: DataFrame) -> DataFrame:
     """Add ``doc`` (VARIANT or null), ``readable``, ``start_ms``, ``end_ms`` and ``accepted``.
 
@@ -40,7 +53,7 @@ def parse_polls(poll_files: DataFrame) -> DataFrame:
     when, in addition, ``startTimeMillis`` is an integral number.
     """
     doc = F.try_parse_json(F.col("body"))
-    parsed = poll_files.withColumn("doc", doc)
+    parsed = spread(poll_files).withColumn("doc", doc)
     readable = V.is_object(F.col("doc"))
     start_ms = V.as_long_exact(V.field(F.col("doc"), "startTimeMillis"))
     end_ms = V.as_long_exact(V.field(F.col("doc"), "endTimeMillis"))
@@ -251,7 +264,11 @@ def valid_records(polls: DataFrame, kind: str, keep=("file_path", "city_prefix",
 
 def flatten(polls: DataFrame, kind: str) -> DataFrame:
     """Typed rows of one kind from parsed polls (:func:`parse_polls`), stamped with the poll start."""
-    recs = valid_records(polls, kind)
+    return typed_rows(valid_records(polls, kind), kind)
+
+
+def typed_rows(recs: DataFrame, kind: str) -> DataFrame:
+    """Typed columns of valid records of one ``kind`` (rows of :func:`feed_records`)."""
     return recs.select(
         "file_path",
         "city_prefix",
@@ -360,7 +377,8 @@ def duplicate_polls(polls: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("city_prefix", "start_ms").orderBy("landed_at", "file_path")
     first = F.first("file_path").over(w)
-    ranked = polls.filter("accepted").withColumn("_rn", F.row_number().over(w)).withColumn("_first", first)
+    keys = polls.filter("accepted").select("file_path", "city_prefix", "landed_at", "start_ms")
+    ranked = keys.withColumn("_rn", F.row_number().over(w)).withColumn("_first", first)
     return ranked.withColumn("duplicate_of", F.when(F.col("_rn") > 1, F.col("_first"))).drop("_rn", "_first")
 
 
