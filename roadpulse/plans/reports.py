@@ -63,6 +63,67 @@ def history_input_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("city_prefix", "georss_date", "position", "batch_key", "date", "street", "level", "uuid")
 
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for some reports.
+JAM_LEVEL_BAND_SQL = """
+SELECT city_prefix, georss_date, position, batch_key, uuid, level,
+  CASE WHEN level IN (4, 5) THEN 3 WHEN level IN (2, 3) THEN 2 ELSE 1 END AS band
+FROM jam_obs
+"""
+
+HISTORY_INPUT_FILTER_SQL = """
+SELECT city_prefix, georss_date, position, batch_key, date, street, level, uuid
+FROM jam_obs
+WHERE date IS NOT NULL AND date > TIMESTAMP '2026-05-10 00:00:00'
+  AND street IS NOT NULL AND street <> 'NULL'
+"""
+
+TIME_BUCKETS_SQL = """
+SELECT city_prefix, georss_date, position, batch_key, date,
+  CAST(date_trunc('hour', date) AS TIMESTAMP) AS gdate_hours,
+  CAST(date_trunc('day', date) AS TIMESTAMP) AS gdate_days,
+  CAST(hour(date) AS INTEGER) AS hour
+FROM jam_obs
+"""
+
+DISTINCT_COUNTS_SQL = """
+SELECT city_prefix, poll_day, count(*) AS n_rows,
+  count(DISTINCT uuid) + max(CASE WHEN uuid IS NULL THEN 1 ELSE 0 END) AS n_uuid,
+  count(DISTINCT the_geom) + max(CASE WHEN the_geom IS NULL THEN 1 ELSE 0 END) AS n_geom
+FROM jam_obs
+GROUP BY city_prefix, poll_day
+"""
+
+HOURS_AFFECTED_SQL = """
+SELECT city_prefix, CAST(date_trunc('day', date) AS TIMESTAMP) AS gdate_days, street,
+  list_sort(list_distinct(list(CAST(hour(date) AS INTEGER)))) AS hours,
+  CAST(count(DISTINCT hour(date)) AS INTEGER) AS n_hours
+FROM jam_obs
+WHERE date IS NOT NULL AND street IS NOT NULL AND street <> 'NULL'
+GROUP BY ALL
+"""
+
+JAMS_CURRENT_SQL = """
+SELECT j.city_prefix, j.georss_date, j.position, j.batch_key, j.uuid, j.level
+FROM jam_obs j
+JOIN (SELECT city_prefix, max(georss_date) AS g FROM jam_obs GROUP BY city_prefix) m
+  ON j.city_prefix = m.city_prefix AND j.georss_date = m.g
+"""
+
+ALERT_TYPE_LEVEL_SQL = """
+SELECT city_prefix, georss_date, position, batch_key, type, subtype,
+  type || CASE
+    WHEN subtype IN ('ACCIDENT_MAJOR', 'HAZARD_ON_ROAD_CAR_STOPPED', 'HAZARD_ON_ROAD_ROAD_KILL',
+      'HAZARD_WEATHER_FLOOD', 'HAZARD_WEATHER_HEAVY_RAIN', 'HAZARD_WEATHER_HEAVY_SNOW',
+      'HAZARD_WEATHER_HURRICANE', 'HAZARD_WEATHER_MONSOON', 'HAZARD_WEATHER_TORNADO',
+      'JAM_HEAVY_TRAFFIC', 'JAM_STAND_STILL_TRAFFIC', 'ROAD_CLOSED_HAZARD') THEN '-high'
+    WHEN subtype IN ('HAZARD_ON_ROAD_CONSTRUCTION', 'HAZARD_ON_ROAD_ICE', 'HAZARD_ON_ROAD_LANE_CLOSED',
+      'HAZARD_ON_ROAD_OIL', 'HAZARD_WEATHER_FOG', 'HAZARD_WEATHER_FREEZING_RAIN', 'HAZARD_WEATHER_HAIL',
+      'JAM_MODERATE_TRAFFIC', 'ROAD_CLOSED_CONSTRUCTION') THEN '-medium'
+    ELSE '-low' END AS type_level
+FROM alert_obs
+"""
+
+
 def jam_level_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.jam_level_band(_jams(spark, base_dir))
 
