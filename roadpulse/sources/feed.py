@@ -307,8 +307,14 @@ def normalize_times(poll_files: DataFrame) -> DataFrame:
     )
 
 
+def object_records(poll_files: DataFrame, kinds=KINDS) -> DataFrame:
+    """Records of accepted polls that are JSON objects, valid or not."""
+    recs = feed_records(parse_polls(poll_files), kinds, keep=("file_path",))
+    return recs.filter(V.is_object(F.col("rec")))
+
+
 def coerce_columns(poll_files: DataFrame) -> DataFrame:
-    recs = feed_records(parse_polls(poll_files), keep=("file_path",))
+    recs = object_records(poll_files)
     rec, kind = F.col("rec"), F.col("kind")
     level = (
         F.when(kind == "jams", V.as_int(V.field(rec, "level")))
@@ -326,7 +332,7 @@ def coerce_columns(poll_files: DataFrame) -> DataFrame:
 
 
 def normalize_text(poll_files: DataFrame) -> DataFrame:
-    recs = feed_records(parse_polls(poll_files), keep=("file_path",))
+    recs = object_records(poll_files)
     rec, kind = F.col("rec"), F.col("kind")
     lined = kind.isin("jams", "irregularities")
     return recs.select(
@@ -357,7 +363,7 @@ def line_geometry(poll_files: DataFrame) -> DataFrame:
 
 
 def linked_alert_ids(poll_files: DataFrame) -> DataFrame:
-    recs = feed_records(parse_polls(poll_files), ["irregularities"], keep=("file_path",))
+    recs = object_records(poll_files, ["irregularities"])
     return recs.select(
         "file_path",
         F.col("position").cast("int").alias("position"),

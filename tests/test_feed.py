@@ -99,3 +99,12 @@ def test_duplicate_polls(spark):
     f = spark.createDataFrame(rows, FILES_DDL)
     got = {r.file_path: r.duplicate_of for r in FD.duplicate_poll_skip(f).collect()}
     assert got == {"b.json": None, "a.json": "b.json", "c.json": None}
+
+
+def test_per_object_views_skip_non_objects(spark):
+    irr = [{"alerts": [{"uuid": 1}], "alertsCount": "2", "street": "", "id": 3}, 5, "x"]
+    f = files(spark, [doc(irregularities=irr)])
+    assert [(r.position, r.alerts_uuid, r.alertscount) for r in FD.linked_alert_ids(f).collect()] == [(0, ["1"], 2)]
+    assert FD.coerce_columns(f).count() == 1
+    t = FD.normalize_text(f).first()
+    assert t.street is None and t.reportdescription is None
