@@ -24,7 +24,6 @@ from roadpulse.functions.geometry import (
     clean_point,
     line_segments,
     merge_segment_sets,
-    merged_points_agg,
 )
 from roadpulse.functions.labels import level_band, named_street
 from roadpulse.functions.timecols import day_bucket, hour_bucket, hour_of_day
@@ -95,14 +94,22 @@ def jams_daily(hourly: DataFrame, since=None) -> DataFrame:
 def accidents_daily(alerts: DataFrame, since=None, types=None) -> DataFrame:
     """Daily alert rollup per (city, UTC day, street): count and sorted distinct points.
 
-    Every alert type counts unless ``types`` lists the ones to keep (exact match).
+    Every alert type counts unless ``types`` lists the ones to keep (exact
+    match).  Rows are first counted per (city, day, street, point): that
+    shuffle is keyed by the point too, so a street-day holding a large share
+    of all alerts is spread over every reducer, and only its distinct points
+    reach the final per-street step.
     """
     rows = history_input_filter(alerts, since)
     if types is not None:
         rows = rows.filter(F.col("type").isin(*list(types)))
-    return rows.groupBy("city_prefix", day_bucket(F.col("date")).alias("gdate_days"), "street").agg(
-        F.count(F.lit(1)).cast("int").alias("total_jams"),
-        merged_points_agg(F.col("the_geom")).alias("the_geom"),
+    keys = ["city_prefix", "gdate_days", "street"]
+    per_point = rows.groupBy(
+        "city_prefix", day_bucket(F.col("date")).alias("gdate_days"), "street", clean_point(F.col("the_geom")).alias("p")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return per_point.groupBy(*keys).agg(
+        F.sum("n").cast("int").alias("total_jams"),
+        F.sort_array(F.collect_list("p")).alias("the_geom"),
     ).select(*ACCIDENT_COLUMNS)
 
 

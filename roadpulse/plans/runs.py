@@ -132,15 +132,19 @@ def city_rebuild(spark: SparkSession, base_dir: str, city: str = "vld") -> DataF
 
 
 def lower_median_key(rows: DataFrame) -> str | None:
-    """Lower median of the distinct batch keys (one small aggregate; returns a scalar)."""
-    keys = rows.select("batch_key").distinct()
+    """Lower median of the distinct batch keys in binary order.
+
+    The distinct keys are range-sorted across the cluster and indexed with
+    ``zipWithIndex`` (per-partition counts, then offsets), so no single task
+    ever holds all keys; only the chosen key reaches the driver.
+    """
+    keys = rows.select("batch_key").distinct().filter(F.col("batch_key").isNotNull())
     n = keys.count()
     if n == 0:
         return None
-    from pyspark.sql import Window
-
-    ranked = keys.withColumn("_i", F.row_number().over(Window.orderBy("batch_key")))
-    return ranked.filter(F.col("_i") == (n + 1) // 2).first()["batch_key"]
+    target = (n + 1) // 2 - 1
+    indexed = keys.orderBy("batch_key").rdd.map(lambda r: r[0]).zipWithIndex()
+    return indexed.filter(lambda kv: kv[1] == target).keys().first()
 
 
 def history_incremental(spark: SparkSession, base_dir: str) -> DataFrame:

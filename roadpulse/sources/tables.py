@@ -14,9 +14,28 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry the per-row work (geometry, JSON bodies).
+LARGE_TABLES = ("jam_obs", "alert_obs", "irregularity_obs", "poll_files", "events")
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than cores over all of them.
+
+    A dataset stored as one or two large Parquet files can give fewer splits
+    than there are cores, leaving per-row work (segment building, JSON
+    parsing) on a few tasks.  Scans that already have enough splits -- the
+    normal case on a cluster -- are returned unchanged, with no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` (schema from the Parquet footers, never inferred from data)."""
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread_small_scan(df) if name in LARGE_TABLES else df
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
