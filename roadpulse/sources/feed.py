@@ -171,7 +171,7 @@ def _f(key: str) -> Column:
     return V.field(F.col("rec"), key)
 
 
-def alert_columns() -> list[Column]:
+def alert_columns(_f=_f) -> list[Column]:
     return [
         V.as_point(_f("location")).alias("the_geom"),
         V.as_string(_f("country")).alias("country"),
@@ -192,7 +192,7 @@ def alert_columns() -> list[Column]:
     ]
 
 
-def jam_columns() -> list[Column]:
+def jam_columns(_f=_f) -> list[Column]:
     return [
         V.as_line(_f("line")).alias("the_geom"),
         V.as_string(_f("country")).alias("country"),
@@ -220,12 +220,16 @@ def irregularity_level(rec: Column) -> Column:
 
 def linked_alert_uuids(rec: Column) -> Column:
     """uuids of the nested alerts, in order, duplicates kept; empty array when none."""
-    nested = F.try_variant_get(rec, "$.alerts", "array<variant>")
+    return _uuids_of(V.field(rec, "alerts"))
+
+
+def _uuids_of(alerts: Column) -> Column:
+    nested = F.try_variant_get(alerts, "$", "array<variant>")
     ids = F.transform(nested, lambda a: V.as_string(V.field(a, "uuid")))
     return F.coalesce(ids, F.array().cast("array<string>"))
 
 
-def irregularity_columns() -> list[Column]:
+def irregularity_columns(_f=_f) -> list[Column]:
     return [
         V.as_line(_f("line")).alias("the_geom"),
         V.as_string(_f("country")).alias("country"),
@@ -233,7 +237,7 @@ def irregularity_columns() -> list[Column]:
         V.as_double(_f("speed")).alias("speed"),
         V.as_double(_f("regularSpeed")).alias("regularspeed"),
         V.as_double(_f("length")).alias("length"),
-        irregularity_level(F.col("rec")).alias("jamlevel"),
+        F.coalesce(V.as_int(_f("jamlevel")), V.as_int(_f("jamLevel"))).alias("jamlevel"),
         V.as_int(_f("severity")).alias("severity"),
         V.as_bool(_f("highway")).alias("highway"),
         V.as_int(_f("trend")).alias("trend"),
@@ -250,7 +254,7 @@ def irregularity_columns() -> list[Column]:
         V.as_long(_f("id")).alias("id"),
         V.as_string(_f("type")).alias("type"),
         V.as_int(_f("alertsCount")).alias("alertscount"),
-        linked_alert_uuids(F.col("rec")).alias("alerts_uuid"),
+        _uuids_of(_f("alerts")).alias("alerts_uuid"),
     ]
 
 
@@ -267,14 +271,35 @@ def flatten(polls: DataFrame, kind: str) -> DataFrame:
     return typed_rows(valid_records(polls, kind), kind)
 
 
+def _record_keys(kind: str) -> list[str]:
+    keys: list[str] = []
+
+    def note(key: str) -> Column:
+        if key not in keys:
+            keys.append(key)
+        return F.lit(None).cast("variant")
+
+    KIND_COLUMNS[kind](note)
+    return keys
+
+
 def typed_rows(recs: DataFrame, kind: str) -> DataFrame:
-    """Typed columns of valid records of one ``kind`` (rows of :func:`feed_records`)."""
-    return recs.select(
+    """Typed columns of valid records of one ``kind`` (rows of :func:`feed_records`).
+
+    Each feed key is looked up once into its own column; the typed columns
+    then read those (a lookup is not cheap, so Spark keeps the two steps apart
+    instead of repeating it per use).
+    """
+    keys = _record_keys(kind)
+    # Positional names: feed keys may differ only in case (jamlevel, jamLevel).
+    slot = {k: f"_v{i}" for i, k in enumerate(keys)}
+    staged = recs.select("file_path", "city_prefix", "start_ms", "position", *[_f(k).alias(slot[k]) for k in keys])
+    return staged.select(
         "file_path",
         "city_prefix",
         millis_to_ts(F.col("start_ms")).alias("georss_date"),
         F.col("position").cast("int").alias("position"),
-        *KIND_COLUMNS[kind](),
+        *KIND_COLUMNS[kind](lambda k: F.col(slot[k])),
     )
 
 
