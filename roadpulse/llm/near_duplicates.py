@@ -65,6 +65,9 @@ def candidate_clusters(sketched: DataFrame) -> DataFrame:
     # Values of no other document come first in this order and count towards the prefix.
     prefix = F.expr(f"size - least({NEEDED}, ceil(size * {PERCENT} / 100)) + 1 - (size - size(lists))")
     entries = lists.select("doc_id", F.explode(F.slice("lists", F.lit(1), F.greatest(prefix, F.lit(0)).cast("int"))).alias("entry")).select("doc_id", "entry.value")
+    spark, folder = sketched.sparkSession, new_work_dir(sketched.sparkSession, "rare-values")
+    entries.write.parquet(folder + "/entries")
+    entries = spark.read.parquet(folder + "/entries")
     first = entries.groupBy("value").agg(F.min("doc_id").alias("first"))
     links = entries.join(first, "value").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
