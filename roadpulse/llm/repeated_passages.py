@@ -203,8 +203,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def by_document(places: DataFrame) -> DataFrame:
         return places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
-    # Both joins are outer ones over the same texts, so Spark shuffles the texts once.
-    asked = texts.join(by_document(found.filter("is_open")), "doc_id", "left").filter("places is not null")
+    # Both joins are outer ones over the same texts, so Spark shuffles the texts once; a filter would part them.
+    asked = texts.join(by_document(found.filter("is_open")), "doc_id", "left")
     windows = _compare(asked.mapInArrow(_window_pass, RUN)).filter("not is_open")
     repeated = found.filter("not is_open").union(windows).select("doc_id", "place")
     return texts.join(by_document(repeated), "doc_id", "left").mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
