@@ -18,7 +18,7 @@ SAMPLES = 64
 
 
 def fingerprint(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, samples) for rows of the given key columns and a text without nulls; samples is a sorted array<long>.
+    """(keys, samples) for rows of the given key columns and a text without nulls; samples is a sorted array<int>.
 
     Equal texts have equal samples. Rows with equal keys are taken together as one text.
     """
@@ -42,7 +42,7 @@ def fingerprint(texts: DataFrame, keys: list[str]) -> DataFrame:
     ranked = ((F.greatest(order, F.lit(-500.0)) + 500) * float(1 << 36)).cast("long") * (1 << 16) + name
     bins = sampled.select(*keys, F.pmod("term", F.lit(SAMPLES)).alias("bin"), ranked.alias("ranked"))
     least = bins.groupBy(*keys, "bin").agg(F.min("ranked").alias("ranked"))
-    sample = F.col("bin") * (1 << 16) + F.col("ranked").bitwiseAND(F.lit(0xFFFF))
+    sample = (F.col("bin") * (1 << 16) + F.col("ranked").bitwiseAND(F.lit(0xFFFF))).cast("int")
     return least.groupBy(*keys).agg(F.sort_array(F.collect_list(sample)).alias("samples"))
 
 

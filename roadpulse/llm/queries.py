@@ -107,7 +107,8 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     texts = edited_texts(documents(spark, base_dir))
     facts = texts.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     both = F.inline(F.array(*[F.struct(F.lit(form == "edited").alias("is_edited"), F.col(form).alias("text")) for form in ("text", "edited")]))
-    samples = fingerprint(texts.select("doc_id", both), ["doc_id", "is_edited"])
+    # next_id keeps both uses of the texts alike, so that Spark shuffles them once.
+    samples = fingerprint(texts.select("doc_id", "next_id", both), ["doc_id", "next_id", "is_edited"])
     forms = [F.max(F.when(F.col("is_edited") == edited, F.col("samples"))).alias(name) for name, edited in (("own", False), ("edited", True))]
     folder = new_work_dir(spark, "fingerprints")
     facts.join(samples.groupBy("doc_id").agg(*forms), "doc_id").write.parquet(folder + "/samples")
