@@ -1,7 +1,7 @@
 """Find secrets in texts: fixed patterns, and a linear-chain conditional random field for what they miss.
 
 The field tags tokens as begin of a secret, inside or outside. It sees each token's shape and length, the word
-and the sign before it, the word after it, and whether the file speaks of secrets at all. It learns from what the
+and the sign before it, the word after it, and whether the words just before it or the file speak of secrets. It learns from what the
 patterns find in a bounded sample. Viterbi decoding runs only where a tag other than outside can win: a token
 whose outside score leads by more than all transitions could make up is outside on every best path.
 """
@@ -57,8 +57,8 @@ def features(text: str, start: int, end: int, topic: bool) -> list[int]:
     kinds = "".join(k for k, p in (("a", r"[a-z]"), ("A", r"[A-Z]"), ("0", r"[0-9]"), ("-", r"[^A-Za-z0-9]")) if re.search(p, token))
     word = (m[1].lower() if (m := WORD_BEFORE.search(before)) else "")[-16:]
     follows = (m[1].lower() if (m := WORD_AFTER.match(after)) else "")[:16]
-    size = min(len(token) // 4, 16)
-    return [_cell(*x) for x in (("size", size), ("kinds", kinds, min(len(shape), 12) // 3), ("before", word), ("sign", before[-2:]), ("after", follows), ("topic", topic), ("kinds", kinds, topic), ("bias",))]
+    size, near = min(len(token) // 4, 16), bool(TOPIC.search(before))
+    return [_cell(*x) for x in (("size", size), ("kinds", kinds, min(len(shape), 12) // 3), ("before", word), ("sign", before[-2:]), ("after", follows), ("topic", topic), ("near", near), ("kinds", kinds, near), ("bias",))]
 
 
 def token_chains(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[int]]]]:
@@ -127,7 +127,10 @@ class SecretModel:
 
 
 def tagged_chains(text: str) -> list[tuple[list[list[int]], list[int]]]:
-    """Training chains of one text: tokens that a pattern covers are secrets."""
+    """Training chains of one text: tokens that a pattern covers are secrets.
+
+    A token that no pattern covers though the words before it speak of secrets may be one; its chain teaches nothing.
+    """
     known, found = pattern_spans(text), []
     for spans, cells in token_chains(text):
         tags, last = [], None
@@ -135,7 +138,8 @@ def tagged_chains(text: str) -> list[tuple[list[list[int]], list[int]]]:
             own = next((s for s in known if s[1] < end and start < s[2]), None)
             tags.append(OUTSIDE if own is None else INSIDE if own == last else BEGIN)
             last = own
-        found.append((cells, tags))
+        if not any(tag == OUTSIDE and TOPIC.search(text[max(0, start - 40) : start]) for tag, (start, _) in zip(tags, spans, strict=True)):
+            found.append((cells, tags))
     return found
 
 
