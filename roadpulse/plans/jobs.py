@@ -21,16 +21,16 @@ from roadpulse.sources import feed as FD
 # --- ingest -------------------------------------------------------------------------------
 
 
-def ingest_files(store: ObservationStore, files: DataFrame, write_id: str, exclude_write: str | None = None) -> DataFrame:
+def ingest_files(store: ObservationStore, files: DataFrame, write_id: str) -> DataFrame:
     """Ingest landed poll files as one write; return one status row per file.
 
     Files are judged in (landed_at, file_path) order: a body that is not a
     JSON object or lacks an integral ``startTimeMillis`` is rejected whole; a
     file repeating the (city, poll start) of an earlier accepted file -- in
     this write or an earlier one -- is a duplicate; every other file stores its
-    valid records and rejects the rest.  ``exclude_write`` names an earlier
-    attempt of this same write, whose bookkeeping is ignored so that a retry
-    judges its files exactly as the first attempt did.
+    valid records and rejects the rest.  What an earlier attempt of this same
+    write has noted is ignored, so a retry or rerun judges its files exactly as
+    the first attempt did.
 
     Bodies are parsed once; the records of stored files are exploded once,
     each with its list of problems, and every output (three observation
@@ -39,9 +39,7 @@ def ingest_files(store: ObservationStore, files: DataFrame, write_id: str, exclu
     polls = FD.parse_polls(files).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     keys = polls.select("file_path", "city_prefix", "landed_at", "readable", "accepted", "start_ms")
     firsts = FD.duplicate_polls(keys).filter(F.col("duplicate_of").isNull())
-    seen = store.read_polls().filter(F.col("status") == "stored")
-    if exclude_write is not None:
-        seen = seen.filter(F.col("write_id") != exclude_write)
+    seen = store.read_polls().filter((F.col("status") == "stored") & (F.col("write_id") != write_id))
     fresh = firsts.join(seen.select("city_prefix", "start_ms").distinct(), ["city_prefix", "start_ms"], "left_anti")
     stored_files = fresh.select("file_path")
 
@@ -102,10 +100,7 @@ def refresh_current(store: ObservationStore, cities: DataFrame | None = None) ->
     """Rewrite the current tables of the given cities (all when None); return a summary."""
     summaries = []
     for kind in KINDS:
-        obs = store.read_obs(kind)
-        if cities is not None:
-            obs = obs.join(cities.select("city_prefix").distinct(), "city_prefix", "left_semi")
-        cur = C.latest_rows(obs, day_pruned=True)
+        cur = C.latest_rows(store.read_newest_days(kind, cities))
         if kind == "alerts":
             cur = C.alert_type_level(cur)
         store.write_current(kind, cur)

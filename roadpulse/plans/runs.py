@@ -170,14 +170,13 @@ def city_setup(spark: SparkSession, base_dir: str, clean: bool = False) -> DataF
 HISTORY_TABLES = ("jams_hourly", "jams_daily", "accidents_daily")
 
 
-def setup_cities(store: ObservationStore, cities: DataFrame, clean: bool = False) -> DataFrame:
-    """Ensure all tables exist; with ``clean`` the listed cities' rows are dropped from every table.
+def setup_cities(store: ObservationStore, cities: DataFrame, clean: bool = False, current: bool = True) -> DataFrame:
+    """Ensure all tables exist, those of current state only if ``current``; with ``clean`` the listed cities' rows are dropped from every table.
 
     Without ``clean``, a city that already holds observations is an error.
     Returns one row per city and table with the rows it now holds.
     """
-    for table in HISTORY_TABLES:
-        store.ensure_history(table)
+    store.ensure_tables(current)
     cities = cities.select("city_prefix").distinct()
     if not clean:
         for kind in KINDS:

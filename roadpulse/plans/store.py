@@ -2,7 +2,7 @@
 
 Layout (all Hive-style partition folders)::
 
-    <root>/obs/<kind>/city_prefix=/poll_day=/write_id=/   alerts, jams, irregularities
+    <root>/obs/<kind>/city_prefix=/stored_day=/write_id=/ alerts, jams, irregularities
     <root>/polls/write_id=/                               one row per ingested file
     <root>/rejects/write_id=/                             unstorable files and records
     <root>/current/<kind>/city_prefix=/                   newest poll per city
@@ -12,8 +12,9 @@ Every write lands in partitions that belong to one ``write_id`` (an ingest
 batch, an import) or to whole (city, day) buckets, and is written with dynamic
 partition overwrite.  Re-running a write therefore replaces exactly what the
 earlier attempt wrote: retries and reruns are idempotent without any
-transaction log.  ``poll_day`` is derived from ``georss_date`` on ingest, so
-current state can prune to each city's newest day.
+transaction log.  ``stored_day`` is the day of ``georss_date``, derived on every
+write, so current state can prune to each city's newest day; the ``poll_day``
+column is plain data and may differ from it in imported tables.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from roadpulse import schemas
 from roadpulse.session import checkpoint_root
 
 KINDS = ("alerts", "jams", "irregularities")
+OBS_PARTITIONS = [("stored_day", "date"), ("write_id", "string")]
 _SAFE = re.compile(r"^[A-Za-z0-9_.:-]+$")
 
 
@@ -100,10 +102,10 @@ class ObservationStore:
     def drop_cities(self, cities: DataFrame) -> None:
         """Remove the listed cities' rows from observation, current and history tables."""
         for kind in KINDS:
-            obs = self._read(self.obs_path(kind), schemas.observations(kind), [("write_id", "string")])
-            full = schemas.observations(kind).add("write_id", "string")
+            obs = self._read(self.obs_path(kind), schemas.observations(kind), OBS_PARTITIONS)
+            full = schemas.observations(kind).add("stored_day", "date").add("write_id", "string")
             self._empty_matching(obs.join(cities, "city_prefix", "left_semi"), self.obs_path(kind), full,
-                                 ["city_prefix", "poll_day", "write_id"])
+                                 ["city_prefix", "stored_day", "write_id"])
             cur = self.read_current(kind)
             self._empty_matching(cur.join(cities, "city_prefix", "left_semi"), self.current_path(kind), cur.schema, ["city_prefix"])
         for table in schemas.HISTORY_DDL:
@@ -113,8 +115,22 @@ class ObservationStore:
 
     # --- observations -----------------------------------------------------------------------
     def read_obs(self, kind: str) -> DataFrame:
-        df = self._read(self.obs_path(kind), schemas.observations(kind), [("write_id", "string")])
-        return df.select(*schemas.observations(kind).fieldNames())
+        return self._read_partitions(kind).select(*schemas.observations(kind).fieldNames())
+
+    def _read_partitions(self, kind: str) -> DataFrame:
+        return self._read(self.obs_path(kind), schemas.observations(kind), OBS_PARTITIONS)
+
+    def read_newest_days(self, kind: str, cities: DataFrame | None = None) -> DataFrame:
+        """Observations of each city's newest stored day, all cities when None; other days are never opened."""
+        rows = self._read_partitions(kind)
+        days = rows.select("city_prefix", "stored_day")
+        if cities is not None:
+            days = days.join(cities.select("city_prefix").distinct(), "city_prefix", "left_semi")
+        newest = days.groupBy("city_prefix").agg(F.max("stored_day").alias("day")).filter("day is not null").collect()  # one row a city
+        chosen = F.lit(False)
+        for row in newest:
+            chosen = chosen | ((F.col("city_prefix") == row["city_prefix"]) & (F.col("stored_day") == F.lit(row["day"])))
+        return rows.filter(chosen).select(*schemas.observations(kind).fieldNames())
 
     def append_obs(self, kind: str, rows: DataFrame, write_id: str) -> None:
         """Store flattened rows as one write: ``batch_key`` = ``write_id``, ``poll_day`` from the poll start.
@@ -128,8 +144,8 @@ class ObservationStore:
     def write_obs(self, kind: str, rows: DataFrame, write_id: str) -> None:
         """Store rows that already carry every observation column, as one write."""
         cols = schemas.observations(kind).fieldNames()
-        out = rows.select(*cols).withColumn("write_id", F.lit(_check_name(write_id)))
-        self._write(out, self.obs_path(kind), ["city_prefix", "poll_day", "write_id"])
+        out = rows.select(*cols).withColumn("stored_day", F.to_date("georss_date")).withColumn("write_id", F.lit(_check_name(write_id)))
+        self._write(out, self.obs_path(kind), ["city_prefix", "stored_day", "write_id"])
 
     def import_table(self, kind: str, rows: DataFrame, write_id: str = "import") -> None:
         """Load an existing observation table as is (rows keep their ``batch_key`` and ``poll_day``)."""
@@ -161,6 +177,17 @@ class ObservationStore:
         """Replace the current rows of exactly the cities present in ``rows``."""
         self._write(rows, self.current_path(kind), ["city_prefix"])
 
+    def ensure_tables(self, current: bool = True) -> None:
+        """Create the observation, history and, unless told otherwise, current tables that do not exist yet."""
+        for kind in KINDS:
+            if not self._exists(self.obs_path(kind)):
+                schema = schemas.observations(kind).add("stored_day", "date").add("write_id", "string")
+                self._write(self.spark.createDataFrame([], schema), self.obs_path(kind), ["city_prefix", "stored_day", "write_id"])
+            if current and not self._exists(self.current_path(kind)):
+                self._write(self.spark.createDataFrame([], self.read_current(kind).schema), self.current_path(kind), ["city_prefix"])
+        for table in schemas.HISTORY_DDL:
+            self.ensure_history(table)
+
     # --- history ----------------------------------------------------------------------------
     def read_history(self, table: str) -> DataFrame:
         df = self._read(self.history_path(table), schemas.history(table), [("bucket_day", "date")])

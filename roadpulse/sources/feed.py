@@ -33,19 +33,6 @@ def select_kinds(kinds) -> list[str]:
     return out
 
 
-def spread(poll_files: DataFrame) -> DataFrame:
-    """Spread landed files over all cores when the scan yields fewer splits than cores.
-
-    A handful of large documents can arrive as one Parquet split; parsing is
-    the expensive step, so they are hash-spread by path first.  A scan that
-    already has enough splits (the normal case on a cluster) is left alone.
-    """
-    parallelism = poll_files.sparkSession.sparkContext.defaultParallelism
-    if poll_files.rdd.getNumPartitions() >= parallelism:
-        return poll_files
-    return poll_files.repartition(parallelism, "file_path")
-
-
 def parse_polls(poll_files: DataFrame) -> DataFrame:
     """Add ``doc`` (VARIANT or null), ``readable``, ``start_ms``, ``end_ms`` and ``accepted``.
 
@@ -53,7 +40,7 @@ def parse_polls(poll_files: DataFrame) -> DataFrame:
     when, in addition, ``startTimeMillis`` is an integral number.
     """
     doc = F.try_parse_json(F.col("body"))
-    parsed = spread(poll_files).withColumn("doc", doc)
+    parsed = poll_files.withColumn("doc", doc)
     readable = V.is_object(F.col("doc"))
     start_ms = V.as_long_exact(V.field(F.col("doc"), "startTimeMillis"))
     end_ms = V.as_long_exact(V.field(F.col("doc"), "endTimeMillis"))
@@ -70,7 +57,8 @@ def records_array(doc: Column, kind: str) -> Column:
 
 
 def array_length(doc: Column, kind: str) -> Column:
-    return F.coalesce(F.size(records_array(doc, kind)), F.lit(0)).cast("int")
+    records = records_array(doc, kind)
+    return F.when(records.isNotNull(), F.size(records)).otherwise(0).cast("int")
 
 
 def feed_scan(poll_files: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming upkeep of jam history as observation batches arrive.
 
 Each micro-batch of stored jam observations is appended to the store under a
-write id derived from the batch id (retries overwrite it), then the hourly and
+write id of the query and batch (retries overwrite it), then the hourly and
 daily jam history of exactly the (city, event day) buckets the batch touches
 is recomputed from all rows seen so far.  Late rows, whatever their gap to
 earlier rows, land in their own event day: no watermark drops anything, and no
@@ -18,8 +18,8 @@ from roadpulse.plans.store import ObservationStore
 from roadpulse.streaming.ingest import batch_write_id
 
 
-def history_batch(store: ObservationStore, batch: DataFrame, batch_id: int) -> None:
-    store.write_obs("jams", batch, batch_write_id(batch_id))
+def history_batch(store: ObservationStore, batch: DataFrame, write_id: str) -> None:
+    store.write_obs("jams", batch, write_id)
     J.update_jam_history(store, store.read_obs("jams"), batch)
 
 
@@ -32,7 +32,7 @@ def jam_obs_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 def start_history(stream: DataFrame, store: ObservationStore, checkpoint: str, available_now: bool = True, interval: str = "2 minutes"):
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: history_batch(store, df, bid)
+        lambda df, bid: history_batch(store, df, batch_write_id(store.spark, checkpoint, bid))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

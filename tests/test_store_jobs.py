@@ -3,11 +3,13 @@
 import json
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators import history as H
 from roadpulse.plans import jobs as J
-from roadpulse.plans.store import ObservationStore
+from roadpulse.plans.runs import setup_cities
+from roadpulse.plans.store import KINDS, ObservationStore
 from tests.helpers import jams, line
 
 FILES_DDL = "file_path string, city_prefix string, landed_at timestamp_ntz, size_bytes bigint, body string"
@@ -49,13 +51,44 @@ def test_ingest_rerun_and_newest_poll(spark, tmp_path):
     cur = {(r.city_prefix, r.kind): (r.georss_date, r.n_rows) for r in J.refresh_current(store).collect()}
     # aaa's newest poll has no jams: its earlier jams stay current.
     assert cur[("aaa", "jams")][1] == 2 and cur[("aaa", "alerts")][1] == 1
-    # A retry of the same write stores nothing more; a new write of the same files only finds duplicates.
-    J.ingest_files(store, files, "w1", exclude_write="w1")
+    # A rerun of the same write stores nothing more; a new write of the same files only finds duplicates.
+    J.ingest_files(store, files, "w1")
+    assert store.read_obs("jams").count() == 3
     again = {r.file_path: r.status for r in J.ingest_files(store, files, "w2").collect()}
     assert again["p1"] == "duplicate" and again["q1"] == "duplicate"
     assert store.read_obs("jams").count() == 3 and store.read_obs("alerts").count() == 2
 
 
+def test_current_state_follows_the_poll_start_not_poll_day(spark, tmp_path):
+    store = ObservationStore(spark, str(tmp_path / "store"))
+    g = line((0, 0), (1, 0))
+    rows = jams(spark, [("2026-05-10 08:00:00", "Main", 4, u, g, "2026-05-11 09:00:00") for u in "abc"], city="aaa")
+    older = jams(spark, [("2026-05-10 08:00:00", "Main", 4, "d", g, "2026-05-10 09:00:00")], city="aaa")
+    for name, kind in store.read_obs("jams").dtypes:
+        if name not in rows.columns:
+            rows, older = (x.withColumn(name, F.lit(None).cast(kind)) for x in (rows, older))
+    # Imported rows may lack poll_day or carry another day.
+    odd = F.when(F.col("uuid") == "a", F.lit(None)).when(F.col("uuid") == "b", F.to_date(F.lit("2026-05-09"))).otherwise(F.col("poll_day"))
+    store.import_table("jams", rows.withColumn("poll_day", odd).unionByName(older))
+    kept = {r.uuid: r.poll_day for r in store.read_obs("jams").collect()}
+    assert kept["a"] is None and str(kept["b"]) == "2026-05-09"
+    assert [r.n_rows for r in J.refresh_current(store).collect() if r.kind == "jams"] == [3]
+
+
+def test_city_setup_creates_cleans_and_refuses(spark, tmp_path):
+    store = ObservationStore(spark, str(tmp_path / "store"))
+    cities = spark.createDataFrame([("aaa",), ("bbb",)], "city_prefix string")
+    held = setup_cities(store, cities)
+    assert held.count() == 18 and held.filter("n_rows > 0").count() == 0
+    assert all(store._exists(store.path(*t)) for t in [("obs", k) for k in KINDS] + [("current", k) for k in KINDS])
+    files = _files(spark, [(c, c, _doc(1777852800000, jams_=[JAM])) for c in ("aaa", "bbb")])
+    J.ingest_files(store, files, "w1")
+    with pytest.raises(ValueError, match="aaa"):
+        setup_cities(store, cities.filter("city_prefix = 'aaa'"))
+    setup_cities(store, cities.filter("city_prefix = 'aaa'"), clean=True)
+    assert [r.city_prefix for r in store.read_obs("jams").collect()] == ["bbb"]
+
+
 def _rows():
     g = line((0, 0), (1, 0))
     return [

@@ -60,3 +60,16 @@ def test_history_stream_equals_batch(spark, sf001, tmp_path):
     full = H.jams_daily(H.jams_hourly(jam_obs))
     got = store.read_history("jams_daily").drop("bucket_day")
     assert got.count() == full.count() and got.exceptAll(full).count() == 0
+
+
+def test_streams_with_their_own_checkpoints_share_a_store(spark, tmp_path):
+    store = ObservationStore(spark, str(tmp_path / "store"))
+    # A made-up poll for each stream, of the same city and day.
+    body = '{"startTimeMillis": %d, "jams": [{"line": [{"x": 1, "y": 1}, {"x": 2, "y": 1}], "pubMillis": 1777852800000}]}'
+    for name, start in (("one", 1777852800000), ("two", 1777852920000)):
+        rows = spark.createDataFrame([(name, "aaa", None, 1, body % start)], SI.POLL_FILES_SCHEMA)
+        rows.write.parquet(str(tmp_path / name))
+        query = SI.start_ingest(SI.poll_stream(spark, str(tmp_path / name)), store, str(tmp_path / f"ckpt-{name}"))
+        query.awaitTermination()
+        assert query.exception() is None
+    assert store.read_obs("jams").count() == 2
