@@ -20,12 +20,17 @@ SAMPLES = 64
 def fingerprint(texts: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, samples) for rows of the given key columns and a text without nulls; samples is a sorted array<int>.
 
-    Equal texts have equal samples. Rows with equal keys are taken together as one text.
+    Equal texts have equal samples. Rows with equal keys are taken together; a repeated text changes nothing.
+    Terms are counted within their row by sorting its array of hashes, so no table of all terms is built.
     """
-    words = F.split("text", " ")
-    pairs = F.arrays_zip(words.alias("a"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("b"))
-    terms = texts.select(*keys, F.explode(pairs).alias("pair")).select(*keys, F.xxhash64("pair").alias("term"))
-    counted = terms.groupBy(*keys, "term").agg(F.count("*").alias("weight"))
+    words = texts.select(*keys, F.split("text", " ").alias("words"))
+    pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
+    terms = words.select(*keys, F.sort_array(pairs).alias("terms"))
+    last_of_run = F.filter(F.sequence(F.lit(0), F.size("terms") - 1), lambda i: ~F.get("terms", i + 1).eqNullSafe(F.get("terms", i)))
+    runs = terms.select(*keys, "terms", last_of_run.alias("ends"))
+    weight = F.transform("ends", lambda end, i: F.struct(F.get("terms", end).alias("term"), (end - F.coalesce(F.get("ends", i - 1), F.lit(-1))).alias("weight")))
+    # Every text has a term. The outer form keeps Spark from computing the arrays once more to look for empty ones.
+    counted = runs.select(*keys, F.inline_outer(weight))
 
     def draw(salt: int, part: int) -> Column:
         """A number between 0 and 1 from 30 bits of a hash of the term."""
@@ -86,4 +91,6 @@ def edited_texts(docs: DataFrame) -> DataFrame:
     wanted = after.join(halves, "doc_id").select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("owner"), "half")
     begins = texts.join(wanted, "doc_id").select(F.col("owner").alias("doc_id"), F.col("doc_id").alias("next_id"), "half", F.expr("left(text, half)").alias("begin"))
     kept = F.expr("left(text, length(text) - half)")
-    return texts.join(begins, "doc_id").filter(F.floor(F.length("text") / 2) == F.col("half")).select("doc_id", "next_id", "text", F.concat(kept, "begin").alias("edited"))
+    # Tells rows of one doc_id apart. Stated as a range, it is no join key, so all steps share one partitioning by doc_id.
+    own_half = (F.length("text") - 2 * F.col("half")).between(0, 1)
+    return texts.join(begins, "doc_id").filter(own_half).select("doc_id", "next_id", "text", F.concat(kept, "begin").alias("edited"))

@@ -104,14 +104,13 @@ def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint every document and an edited form of it, and compare it with that form and the next document."""
-    texts = edited_texts(documents(spark, base_dir))
-    facts = texts.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    facts = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    texts = edited_texts(documents(spark, base_dir)).withColumns({"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)})
     both = F.inline(F.array(*[F.struct(F.lit(form == "edited").alias("is_edited"), F.col(form).alias("text")) for form in ("text", "edited")]))
-    # next_id keeps both uses of the texts alike, so that Spark shuffles them once.
-    samples = fingerprint(texts.select("doc_id", "next_id", both), ["doc_id", "next_id", "is_edited"])
+    samples = fingerprint(texts.select(*facts, both), [*facts, "is_edited"])
     forms = [F.max(F.when(F.col("is_edited") == edited, F.col("samples"))).alias(name) for name, edited in (("own", False), ("edited", True))]
     folder = new_work_dir(spark, "fingerprints")
-    facts.join(samples.groupBy("doc_id").agg(*forms), "doc_id").write.parquet(folder + "/samples")
+    samples.groupBy(*facts).agg(*forms).write.parquet(folder + "/samples")
     prints = spark.read.parquet(folder + "/samples")
     following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following")).dropDuplicates(["next_id"])
     return prints.join(following, "next_id").select(
