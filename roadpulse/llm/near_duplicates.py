@@ -8,7 +8,7 @@
    that many otherwise different documents hold never bring them together, and nothing is cut off.
 3. Documents that meet in these lists form small clusters. Within a cluster the union of two sketches estimates
    their similarity, and pairs near the threshold or above it are compared on their full sets. A large cluster
-   is compared in blocks, each pair of blocks in a group of its own.
+   is compared in blocks, and what these do not connect is compared with the whole cluster.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from roadpulse.llm.components import connected_components
 from roadpulse.llm.textarrays import document_words, shingles, text_buffers
@@ -28,6 +29,7 @@ SHINGLE = 5
 RETAINED = 64
 NEEDED = 28
 BLOCK = 512
+IN_ALL_BLOCKS = 16
 PERCENT = 75
 
 
@@ -107,22 +109,25 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray]) -> Iterator[t
         yield from ((i, int(j)) for j in np.flatnonzero(found))
 
 
-def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
-    """(a, b) for enough similar pairs of each cluster to connect all documents that similar pairs connect."""
-    numbered = clusters.join(clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "cluster")
-    numbered = numbered.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+def compare_groups(docs: DataFrame, seats: DataFrame) -> DataFrame:
+    """(a, b) for enough similar pairs of each group to connect all that similar pairs of the group connect.
+
+    `seats` (doc_id, cluster, part, seats) lists for each document the groups of its cluster that it enters, and whether
+    it stands there on the left, on the right or on both sides; left is compared with right. Documents of
+    one part are known to be connected.
+    """
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([x.tobytes() for x in _sets(batch)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("doc_id", "cluster", "blocks", "block")), sets], ["doc_id", "cluster", "blocks", "block", "shingles"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("doc_id", "cluster", "part", "seats")), sets], ["doc_id", "cluster", "part", "seats", "shingles"])
 
     def link(group: pa.Table) -> pa.Table:
-        ids, blocks = group["doc_id"].to_numpy(), group["block"].to_numpy()
+        ids, left, right = (group[n].to_numpy() for n in ("doc_id", "is_left", "is_right"))
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in group["shingles"]]
-        left = np.flatnonzero(blocks == blocks.min())
-        right = left if blocks.min() == blocks.max() else np.flatnonzero(blocks == blocks.max())
-        root = list(range(len(ids)))
+        left, right = np.flatnonzero(left), np.flatnonzero(right)
+        _, first, part = np.unique(group["part"].to_numpy(), return_index=True, return_inverse=True)
+        root = first[part].tolist()
 
         def find(x: int) -> int:
             while root[x] != x:
@@ -130,19 +135,51 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
             return x
 
         found = []
-        for i, j in similar_pairs([sets[i] for i in left], [sets[j] for j in right]):
+        for i, j in similar_pairs([sets[i] for i in left], [sets[j] for j in right]) if len(left) and len(right) else ():
             a, b = find(int(left[i])), find(int(right[j]))
             if a != b:  # links within a connected part add nothing
                 root[b] = a
                 found.append((ids[left[i]], ids[right[j]]))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    texts = docs.select("doc_id", "text").join(numbered, "doc_id")
-    sets = texts.mapInArrow(full_sets, "doc_id long, cluster long, blocks int, block int, shingles binary")
-    pairs = sets.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    pairs = pairs.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    # A pair of different blocks needs both of them; a block alone is compared with itself.
-    return pairs.groupBy("cluster", "low", "high").applyInArrow(link, "a long, b long")
+    sets = docs.select("doc_id", "text").join(seats, "doc_id").mapInArrow(full_sets, StructType([*seats.schema, StructField("shingles", BinaryType())]))
+    return sets.select("doc_id", "cluster", "part", "shingles", F.inline("seats")).groupBy("cluster", "group").applyInArrow(link, "a long, b long")
+
+
+def _seat(group: Column, is_left: bool, is_right: bool) -> Column:
+    return F.struct(group.cast("long").alias("group"), F.lit(is_left).alias("is_left"), F.lit(is_right).alias("is_right"))
+
+
+def _among(count: Column) -> Column:
+    """A number below `count` for each doc_id."""
+    return F.pmod(F.xxhash64("doc_id"), count)
+
+
+def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(a, b) for enough similar pairs of each cluster to connect all documents that similar pairs connect.
+
+    A cluster is first compared in blocks, with a few of its documents in every block, which ties large groups of
+    near copies together at a cost that grows with their size. Only documents outside a cluster's largest connected part
+    are then compared with the whole cluster.
+    """
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "cluster-links")
+    sized = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")), "cluster").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    in_all = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.ceil(F.col("n") / IN_ALL_BLOCKS)) == 0
+    blocks = F.when(in_all, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(_among(F.col("blocks"))))
+    seats = sized.select("doc_id", "cluster", F.col("doc_id").alias("part"), F.transform(blocks, lambda k: _seat(k, True, True)).alias("seats"))
+    compare_groups(docs, seats).write.parquet(f"{folder}/within")
+    within = spark.read.parquet(f"{folder}/within")
+
+    large = sized.filter("blocks > 1").select("doc_id", "cluster", "n", "blocks")
+    parts = large.join(connected_components(within).select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+    parts = parts.withColumn("part", F.coalesce("component", "doc_id")).drop("component")
+    largest = parts.groupBy("cluster", "part").agg(F.count("*").alias("size")).groupBy("cluster").agg(F.max(F.struct("size", "part")).alias("largest"))
+    parts = parts.join(largest, "cluster").withColumn("outside", F.ceil((F.col("n") - F.col("largest.size")) / BLOCK)).filter("outside > 0")
+    asking = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: _seat(_among(F.col("outside")) * F.col("blocks") + k, True, False))
+    asked = F.transform(F.sequence(F.lit(0).cast("long"), F.col("outside") - 1), lambda k: _seat(k * F.col("blocks") + _among(F.col("blocks")), False, True))
+    seats = F.when(F.col("part") != F.col("largest.part"), F.concat(asking, asked)).otherwise(asked)
+    parts.select("doc_id", "cluster", "part", seats.alias("seats")).write.parquet(f"{folder}/outside")
+    return within.union(compare_groups(docs, spark.read.parquet(f"{folder}/outside")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
