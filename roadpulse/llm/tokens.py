@@ -17,6 +17,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 PARTS = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ɏ]+(?![\w'])|\s*\S+|\s+")
 #: White space to Python but not to the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Signs that often end a word; they never share a token with it.
+MARKS = (",", ".", ";", ":", "!", "?")
 
 
 class _Memo(dict):
@@ -34,7 +36,7 @@ class _Memo(dict):
 class TextEncoder:
     """Encodes texts to little-endian 32-bit ids; special tokens' strings are ordinary text."""
 
-    def __init__(self, tokenizer_json: str, most_words: int = 300_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.merge, self.most_words = self.tokenizer.model.tokenize, most_words
@@ -57,6 +59,10 @@ class TextEncoder:
 
     def _spaced(self, part: str) -> bytes | None:
         """Ids of a space and this part; none where the next space would belong to a longer run of white space."""
+        if part.isalpha():
+            return self._word(" " + part)
+        if part[-1:] in MARKS and part[:-1].isalpha():
+            return self.spaced[part[:-1]] + self.words[part[-1]]
         return None if not part or part[-1].isspace() or SEPARATORS.search(part) else self._parts(" " + part)
 
     def encode(self, text: str | None) -> bytes:
