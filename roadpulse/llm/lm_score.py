@@ -1,8 +1,10 @@
 """Score documents by the difference of two language models' cross-entropies.
 
 A target model (texts like those wanted) and a background model (all texts) count the words and word pairs
-of every document given, in tables of hashed cells. Both use the same cells, so they share one vocabulary and
-one table size whatever the size of the corpus, and no word is left out; words in one cell share a count.
+of every document under their 64-bit hashes, so the counts grow with the corpus and no two n-grams share one.
+Documents are dealt into parts of bounded size. A part counts its own n-grams and sends each once to the range
+of hashes that it falls into; there the counts of all parts are added up and sent back. So a frequent n-gram
+costs one entry a part, and no task or driver holds the counts of the whole corpus.
 A document's score is its mean loss per word under the background model less that under the target model.
 """
 
@@ -12,114 +14,145 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from roadpulse.llm.textarrays import document_words, mix, text_buffers
 
-CELLS = 1 << 20
-BLOCK = 1 << 14
-START = np.uint64(0x5BD1E995)
+PART_BYTES = 8 << 20
+START, ANY = np.uint64(0x5BD1E995), np.uint64(0x1B873593)
+#: Counts of an n-gram: as a word or pair in all texts and in the target's, as the word before in both.
+KINDS = 4
 
 
-def ngram_cells(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its cell, that of the word before and that of the pair; a document begins with a start word."""
+def part_ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending hashes of all n-grams, the places in them of each word, the word before and the pair, and each document's bounds.
+
+    A document begins with a start word. The hashes also hold `ANY`, which stands for all words together.
+    """
+    slices = [(words, np.diff(bounds)) for chunk in texts.chunks for _, words, bounds in document_words(*text_buffers(chunk))]
+    words = np.concatenate([np.zeros(0, np.uint64), *(w for w, _ in slices)])
+    bounds = np.concatenate([[0], *(n for _, n in slices)]).cumsum()
     before = np.empty_like(words)
     before[1:] = words[:-1]
     before[bounds[:-1][np.diff(bounds) > 0]] = START
-    last = np.uint64(CELLS - 1)
-    return tuple((x & last).astype(np.int64) for x in (words, before, mix(words * np.uint64(3) + before)))
+    hashes, places = np.unique(np.concatenate([words, before, mix(words * np.uint64(3) + before), [ANY]]), return_inverse=True)
+    return hashes, places[:-1].reshape(3, -1), bounds
 
 
-def own_counts(cells: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How often each word's cell occurs in its own document."""
-    keys = cells + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * CELLS
+def own_counts(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How often each word's n-gram occurs in its own document."""
+    keys = places + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * (places.max(initial=0) + 1)
     _, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
     return counts[place]
 
 
-def count_ngrams(docs: DataFrame) -> np.ndarray:
-    """Counts of all documents as float64[model, kind, cell]: background and target; words, words before and pairs.
+def pack_numbers(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed after sorting their bytes by significance."""
+    return pa.compress(np.ascontiguousarray(values.astype("<u8").reshape(-1, 1).view(np.uint8).T), "zstd", asbytes=True)
 
-    `docs` needs text and a boolean `target`. Tasks send blocks of cells; the driver gets one summed row a block.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 3, CELLS))
-        for batch in batches:
-            offsets, data = text_buffers(batch.column("text"))
-            target = np.array(batch.column("target").to_pylist(), bool)
-            for low, words, bounds in document_words(offsets, data):
-                wanted = np.repeat(target[low : low + len(bounds) - 1], np.diff(bounds))
-                for kind, cells in enumerate(ngram_cells(words, bounds)):
-                    total[0, kind] += np.bincount(cells, minlength=CELLS)
-                    if wanted.any():
-                        total[1, kind] += np.bincount(cells[wanted], minlength=CELLS)
-        yield from _blocks(total.reshape(-1, BLOCK))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                sums[block] = sums.get(block, 0.0) + np.frombuffer(counts.as_buffer(), np.float64)
-        yield from _blocks(np.array(list(sums.values())), list(sums))
+def unpack_numbers(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8")[:, 0]
+
 
-    schema = "block int, counts binary"
-    sums = docs.select("text", "target").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
-    total = np.zeros((6 * CELLS // BLOCK, BLOCK))
-    for row in sums.toLocalIterator():
-        total[row["block"]] = np.frombuffer(row["counts"], np.float64)
-    return total.reshape(2, 3, CELLS)
+def count_ngrams(parts: DataFrame, ranges: int) -> DataFrame:
+    """(part, range, n, counts) for each part of the documents: the whole corpus's counts of the part's n-grams.
 
+    `parts` needs part, text and a boolean `target`. `ranges` is a power of two, by which the hashes are divided.
+    """
 
-def _blocks(rows: np.ndarray, numbers: list[int] | None = None) -> Iterator[pa.RecordBatch]:
-    """Rows of counts with their numbers, without those that are all zero."""
-    numbers = range(len(rows)) if numbers is None else numbers
-    for number, row in zip(numbers, rows, strict=True):
-        if row.any():
-            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([row.tobytes()])], ["block", "counts"])
+    def count(table: pa.Table) -> pa.Table:
+        hashes, places, bounds = part_ngrams(table["text"])
+        wanted = np.repeat(np.array(table["target"].to_pylist(), bool), np.diff(bounds))
+        counts = np.zeros((KINDS, len(hashes)), np.int64)
+        for model, (word, before, pair) in enumerate((places, places[:, wanted])):
+            counts[model] = np.bincount(word, minlength=len(hashes)) + np.bincount(pair, minlength=len(hashes))
+            counts[2 + model] = np.bincount(before, minlength=len(hashes))
+            counts[model, np.searchsorted(hashes, ANY)] = len(word)
+        starts = np.arange(ranges, dtype=np.uint64) * np.uint64(2**64 // ranges % 2**64)
+        cuts = [*np.searchsorted(hashes, starts).tolist(), len(hashes)]
+        rows = [(i, b - a, pack_numbers(np.diff(hashes[a:b], prepend=np.uint64(0))), pack_numbers(counts[:, a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+        number, n, packed, own = zip(*rows, strict=True)
+        part = pa.array([table["part"][0].as_py()] * len(rows), pa.int64())
+        return pa.table([part, pa.array(number, pa.int64()), pa.array(n, pa.int64()), pa.array(packed), pa.array(own)], ["part", "range", "n", "hashes", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        sizes = table["n"].to_pylist()
+        hashes = np.concatenate([np.cumsum(unpack_numbers(x, n), dtype=np.uint64) for x, n in zip(table["hashes"].to_pylist(), sizes, strict=True)])
+        own = np.concatenate([unpack_numbers(x, KINDS * n).reshape(KINDS, n) for x, n in zip(table["counts"].to_pylist(), sizes, strict=True)], axis=1)
+        _, place = np.unique(hashes, return_inverse=True)
+        total = np.array([np.bincount(place, x) for x in own])
+        ends = np.cumsum([0, *sizes])
+        counts = pa.array([pack_numbers(total[:, place[a:b]]) for a, b in zip(ends, ends[1:], strict=False)])
+        return pa.table([table["part"], table["range"], table["n"], counts], ["part", "range", "n", "counts"])
+
+    schema = "part long, range long, n long, {}counts binary"
+    sent = parts.select("part", "text", "target").groupBy("part").applyInArrow(count, schema.format("hashes binary, "))
+    return sent.groupBy("range").applyInArrow(add, schema.format(""))
+
+
+def count_vocabulary(docs: DataFrame) -> int:
+    """The number of different words in all texts."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, found, _ in document_words(*text_buffers(batch.column(0))):
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(found).view(np.int64))], ["word"])
 
+    return docs.select("text").mapInArrow(words, "word long").distinct().count()
 
-def score_documents(docs: DataFrame, counts: np.ndarray, pair_weight: float = 0.6) -> DataFrame:
-    """Add n_words, target_loss, background_loss and score to the counted documents; columns of these names are replaced.
 
-    `docs` are those given to `count_ngrams`. Each is scored by the counts of all others, so that the target's
-    own texts gain nothing from having been counted. Losses are nats per word. A higher score means that a text is more like the target. A text that is null or
-    has no word scores 0. `pair_weight` is the share of the pair model against that of single words.
+def score_documents(docs: DataFrame, wanted: DataFrame, pair_weight: float = 0.6) -> DataFrame:
+    """Add target, n_words, target_loss, background_loss and score to documents; columns of these names are replaced.
+
+    The target's own texts are those whose doc_id is among those of `wanted`, repeated or not. Each document is
+    scored by the counts of all others, so that these texts gain nothing from having been counted. Losses are nats
+    per word. A higher score means that a text is more like the target. A text that is null or has no word scores 0.
+    `pair_weight` is the share of the pair model against that of single words.
     """
     added = ["n_words", "target_loss", "background_loss", "score"]
-    docs = docs.drop(*added)
-    names = docs.columns
-    sent = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))  # its size is fixed by CELLS
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = sent.value[:, 0].sum(axis=1, dtype=np.float64)
-        for batch in batches:
-            counted = np.ones((2, batch.num_rows))
-            counted[1] = batch.column(names.index("target")).to_pylist()
-            sizes, losses = [np.zeros(0, np.int64)], [np.zeros((2, 0))]
-            for low, words, bounds in document_words(*text_buffers(batch.column(names.index("text")))):
-                cells = ngram_cells(words, bounds)
-                own = [own_counts(x, bounds) for x in cells]
-                ends = np.zeros((2, len(words) + 1))
-                for model, tables in enumerate(sent.value):
-                    inside = np.repeat(counted[model, low : low + len(bounds) - 1], np.diff(bounds))
-                    word, before, pair = (np.maximum(table[x] - inside * n, 0) for table, x, n in zip(tables, cells, own, strict=True))
-                    alone = (word + 1) / (totals[model] + CELLS)
-                    chance = pair_weight * pair / np.maximum(before, 1) + (1 - pair_weight) * alone
-                    np.cumsum(-np.log(np.minimum(chance, 1)), out=ends[model, 1:])
-                sizes.append(np.diff(bounds))
-                losses.append(np.diff(ends[:, bounds]) / np.maximum(sizes[-1], 1))
-            background, target = np.concatenate(losses, axis=1)
-            values = [np.concatenate(sizes), target, background, background - target]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, values)], [*names, *added])
+    docs = docs.drop("target", *added)
+    n_parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    vocabulary = count_vocabulary(docs)
+    parts = mark_targets(docs, wanted, n_parts)
+    names = [*docs.columns, "target"]
+
+    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
+        hashes, places, bounds = part_ngrams(table["text"])
+        ranges = sorted(zip(*(counts[x].to_pylist() for x in ("range", "n", "counts")), strict=True))
+        totals = np.concatenate([unpack_numbers(x, KINDS * n).reshape(KINDS, n) for _, n, x in ranges], axis=1)
+        inside = np.repeat(np.array(table["target"].to_pylist(), bool), np.diff(bounds))
+        own, losses = [own_counts(x, bounds) for x in places], []
+        for model, counted in enumerate((1, inside)):
+            tables = totals[model], totals[2 + model], totals[model]
+            word, before, pair = (table[x].astype(np.int64) - counted * n for table, x, n in zip(tables, places, own, strict=True))
+            alone = (word + 1) / (int(totals[model, np.searchsorted(hashes, ANY)]) + vocabulary)
+            chance = pair_weight * pair / np.maximum(before, 1) + (1 - pair_weight) * alone
+            ends = np.concatenate([[0], np.cumsum(-np.log(np.minimum(chance, 1)))])
+            losses.append(np.diff(ends[bounds]) / np.maximum(np.diff(bounds), 1))
+        background, target = losses
+        values = [np.diff(bounds), target, background, background - target]
+        return pa.table([*(table[x] for x in names), *map(pa.array, values)], [*names, *added])
 
     kinds = [LongType(), DoubleType(), DoubleType(), DoubleType()]
-    return docs.mapInArrow(score, StructType([*docs.schema, *(StructField(n, k) for n, k in zip(added, kinds, strict=True))]))
+    schema = StructType([*(parts.schema[x] for x in names), *(StructField(n, k) for n, k in zip(added, kinds, strict=True))])
+    counts = count_ngrams(parts, 1 << (n_parts - 1).bit_length())
+    return parts.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(score, schema)
+
+
+def mark_targets(docs: DataFrame, wanted: DataFrame, n_parts: int) -> DataFrame:
+    """Documents with the part they belong to and a boolean `target`: whether their doc_id is among those of `wanted`.
+
+    Both sides are dealt by part, so that the texts move once for this join and for all work on parts.
+    """
 
+    def part(key: Column) -> Column:
+        return F.pmod(key, F.lit(n_parts)).cast("long").alias("part")
 
-def mark_targets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Documents with a boolean `target`: whether their doc_id is among those of `wanted`, repeated or not."""
-    wanted = wanted.select("doc_id").distinct().withColumn("target", F.lit(True))
-    return docs.drop("target").join(wanted, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
+    of_document = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    wanted = wanted.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct().select("doc_id", part(F.xxhash64("doc_id")), F.lit(True).alias("target"))
+    docs, wanted = docs.withColumn("part", part(of_document)).repartition(n_parts, "part"), wanted.repartition(n_parts, "part")
+    return docs.join(wanted, ["part", "doc_id"], "left").withColumn("target", F.coalesce("target", F.lit(False)))

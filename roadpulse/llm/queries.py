@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.decontaminate import find_benchmark_items
 from roadpulse.llm.fingerprints import as_text, edited_texts, fingerprint, likeness
 from roadpulse.llm.language import fit_languages, identify_languages
-from roadpulse.llm.lm_score import count_ngrams, mark_targets, score_documents
+from roadpulse.llm.lm_score import score_documents
 from roadpulse.llm.near_duplicates import near_duplicates
 from roadpulse.llm.packing import pack, token_pieces
 from roadpulse.llm.repeated_passages import remove_repeated_passages
@@ -73,8 +73,7 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document by how much more it resembles documents labelled good and harmless than all documents."""
     docs = documents(spark, base_dir).select("doc_id", "text")
     good = spark.read.parquet(f"{base_dir}/labels.parquet").filter("quality = 1 and coalesce(toxic, 0) = 0")
-    marked = mark_targets(docs, good)
-    return score_documents(marked, count_ngrams(marked)).drop("text")
+    return score_documents(docs, good).drop("text")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
