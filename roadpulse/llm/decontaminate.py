@@ -2,14 +2,15 @@
 
 Every run of words as long as a benchmark item, or up to a quarter shorter, gets a 64-bit SimHash. Item and
 window fingerprints are compared only where they agree in one of four 16-bit blocks up to one bit; by the
-pigeonhole principle that finds every pair within a Hamming distance of seven. A found pair counts if the item
-and the run of words at its place have a weighted Jaccard similarity of at least 0.75 over five-word shingles.
+pigeonhole principle that finds every pair within a Hamming distance of seven. A document with a found pair holds
+the item if any run of its words, of whatever length, has a weighted Jaccard similarity of at least 0.75 to it over
+five-word shingles; so words put in or left out do not hide an item.
 Words are runs of letters and digits in lower case, so punctuation and line breaks do not matter.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from roadpulse.llm.textarrays import SIGNS, document_words, shingles, text_buffe
 RADIUS = 7
 BLOCKS = 4
 SHINGLE = 5
+ALIKE = 0.75
 ITEMS_AT_ONCE = 2000
 
 
@@ -41,12 +43,32 @@ def fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.
             yield size, np.packbits(total > size // 2, axis=1, bitorder="little").view("<u8")[:, 0]
 
 
-def weighted_similarity(a: list[int], b: list[int]) -> float:
-    """Sum of smaller counts over sum of larger counts of two lists of shingles."""
-    if 2 * len({*a} & {*b}) < len({*a}):  # too few to reach half
-        return 0.0
-    first, second = Counter(a), Counter(b)
-    return (first & second).total() / max(1, (first | second).total())
+def best_run(item: np.ndarray, own: np.ndarray) -> tuple[float, int]:
+    """The greatest similarity of an item to any run of a document, and where that run starts; both are given as shingles.
+
+    Similarity is the sum of smaller counts over the sum of larger counts. The best run starts and ends with a
+    shingle of the item. Only runs that can reach `ALIKE` are compared; without one the result is (0, 0).
+    """
+    known, counts = np.unique(item, return_counts=True)
+    place = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    at = np.flatnonzero(known[place] == own)
+    least, most = math.ceil(ALIKE * len(item)), int(len(item) / ALIKE)
+    if len(at) < least:
+        return 0.0, 0
+    # A shingle that the item has c times counts in a run unless the run holds c earlier ones; `full` is the first of these.
+    order = np.argsort(place[at], kind="stable")
+    kinds = place[at][order]
+    earlier = np.arange(len(at)) - counts[kinds]
+    full = np.empty(len(at), np.int64)
+    full[order] = np.where(earlier >= np.searchsorted(kinds, kinds), order[earlier], -1)
+    best = 0.0, 0
+    for i in np.flatnonzero(at[least - 1 :] - at[: len(at) - least + 1] < most).tolist():
+        sizes = at[i : np.searchsorted(at, at[i] + most)] - at[i] + 1
+        shared = np.cumsum(full[i : i + len(sizes)] < i)
+        similarity = float((shared / (len(item) + sizes - shared)).max())
+        if similarity > best[0]:
+            best = similarity, int(at[i])
+    return best
 
 
 class ItemIndex:
@@ -62,7 +84,7 @@ class ItemIndex:
                 size = int(sizes[np.searchsorted(sizes, len(words), "right") - 1])
                 for _, prints in fingerprints(words, [size]):
                     by_size.setdefault(size, []).extend((f, item, i) for i, f in enumerate(prints.tolist()))
-        self.shingles = [shingles(words, SHINGLE).tolist() for words in self.items]
+        self.shingles = [shingles(words, SHINGLE) for words in self.items]
         self.tables = {}
         for size, rows in by_size.items():
             prints = np.array([f for f, _, _ in rows], np.uint64)
@@ -93,13 +115,13 @@ class ItemIndex:
                 close = np.bitwise_count(windows[at] ^ prints[entry]) <= RADIUS
                 item, shift = places[entry[close]].T
                 found.update(zip(item.tolist(), (at[close] - shift).tolist(), at[close].tolist(), strict=True))
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for item, start, window in {(i, s, int(np.searchsorted(bounds, w, "right")) - 1) for i, s, w in found}:
-            low, high = max(start, bounds[window]), min(start + len(self.items[item]), bounds[window + 1])
-            similarity = weighted_similarity(self.shingles[item], shingles(words[low:high], SHINGLE).tolist())
-            if similarity >= 0.75 and (similarity, -int(low - bounds[window])) > best.get((window, item), (0.0, 0)):
-                best[window, item] = similarity, -int(low - bounds[window])
-        yield from ((document, item, -place, similarity) for (document, item), (similarity, place) in best.items())
+        for item, document in sorted({(i, int(np.searchsorted(bounds, w, "right")) - 1) for i, _, w in found}):
+            own = words[bounds[document] : bounds[document + 1]]
+            size = min(SHINGLE, len(self.items[item]))
+            if len(own) >= size:
+                similarity, first = best_run(self.shingles[item], shingles(own, size))
+                if similarity >= ALIKE:
+                    yield document, item, first, similarity
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
