@@ -1,10 +1,9 @@
-"""Find benchmark items inside documents, also slightly changed ones.
+"""Find benchmark items inside documents, also changed ones.
 
-Every run of words as long as a benchmark item, or up to a quarter shorter, gets a 64-bit SimHash. Item and
-window fingerprints are compared only where they agree in one of four 16-bit blocks up to one bit; by the
-pigeonhole principle that finds every pair within a Hamming distance of seven. A document with a found pair holds
-the item if any run of its words, of whatever length, has a weighted Jaccard similarity of at least 0.75 to it over
-five-word shingles; so words put in or left out do not hide an item.
+A document holds an item if any run of its words, of whatever length, has a weighted Jaccard similarity of at least
+0.75 to it over five-word shingles; so words put in, left out or replaced do not hide an item. Such a run has at
+least three quarters of the item's shingles. Any choice of a quarter of them and one more therefore has one that
+stands in the document: only documents with one of the item's rarest shingles are compared, and none is missed.
 Words are runs of letters and digits in lower case, so punctuation and line breaks do not matter.
 """
 
@@ -20,27 +19,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.textarrays import SIGNS, document_words, shingles, text_buffers
 
-RADIUS = 7
-BLOCKS = 4
 SHINGLE = 5
 ALIKE = 0.75
 ITEMS_AT_ONCE = 2000
-
-
-def fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each size that fits, the SimHash of each run of so many words: of every bit, its commoner value in the run."""
-    bits = np.unpackbits(words.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    sums = {1: bits if max(sizes, default=0) < 256 else bits.astype(np.uint32)}  # of runs whose length is a power of two
-    for size in sizes:
-        if size <= len(words):
-            total, done = 0, 0
-            for power in (1 << i for i in range(size.bit_length())):
-                if power not in sums:
-                    sums[power] = sums[power // 2][: -(power // 2)] + sums[power // 2][power // 2 :]
-                if size & power:
-                    total = total + sums[power][done : done + len(words) - size + 1]
-                    done += power
-            yield size, np.packbits(total > size // 2, axis=1, bitorder="little").view("<u8")[:, 0]
+CELLS = 1 << 20
 
 
 def best_run(item: np.ndarray, own: np.ndarray) -> tuple[float, int]:
@@ -72,56 +54,46 @@ def best_run(item: np.ndarray, own: np.ndarray) -> tuple[float, int]:
 
 
 class ItemIndex:
-    """Fingerprints of all windows of the items, by window size, with tables of the blocks near each of them."""
+    """Shingles of the items, and for each item the few of them of which every passage like it holds one."""
 
     def __init__(self, texts: list[str | None]):
         offsets, data = text_buffers(pa.array(texts, pa.string()))
-        self.items = [words[a:b] for _, words, bounds in document_words(offsets, data, SIGNS) for a, b in zip(bounds, bounds[1:], strict=False)]
-        sizes = np.unique((1.25 ** np.arange(60)).astype(int))
-        by_size: dict[int, list[tuple[int, int, int]]] = {}
-        for item, words in enumerate(self.items):
-            if len(words):
-                size = int(sizes[np.searchsorted(sizes, len(words), "right") - 1])
-                for _, prints in fingerprints(words, [size]):
-                    by_size.setdefault(size, []).extend((f, item, i) for i, f in enumerate(prints.tolist()))
-        self.shingles = [shingles(words, SHINGLE) for words in self.items]
+        items = [words[a:b] for _, words, bounds in document_words(offsets, data, SIGNS) for a, b in zip(bounds, bounds[1:], strict=False)]
+        self.sizes = [min(SHINGLE, len(words)) for words in items]
+        self.shingles = [shingles(words, SHINGLE) for words in items]
+        _, place, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]), return_inverse=True, return_counts=True)
+        ends = np.cumsum([0, *map(len, self.shingles)])
+        probes: dict[int, list[tuple[int, int]]] = {}
+        for item, own in enumerate(self.shingles):
+            if len(own):
+                rare_first = np.argsort(counts[place[ends[item] : ends[item + 1]]], kind="stable")
+                probes.setdefault(self.sizes[item], []).extend((x, item) for x in {*own[rare_first[: len(own) - math.ceil(ALIKE * len(own)) + 1]].tolist()})
         self.tables = {}
-        for size, rows in by_size.items():
-            prints = np.array([f for f, _, _ in rows], np.uint64)
-            places = np.array([(item, i) for _, item, i in rows])
-            near = []
-            for block in range(BLOCKS):
-                values = (prints >> np.uint64(16 * block)).astype(np.int64) & 0xFFFF
-                keys = np.concatenate([values, *(values ^ (1 << bit) for bit in range(16))])
-                order = np.argsort(keys, kind="stable")
-                near.append((order % len(prints), np.searchsorted(keys[order], np.arange(65537))))
-            self.tables[size] = prints, places, near
+        for size, rows in probes.items():
+            rows.sort()
+            keys = np.array([x for x, _ in rows], np.uint64)
+            used = np.zeros(CELLS, bool)
+            used[keys % CELLS] = True
+            self.tables[size] = keys, np.array([item for _, item in rows]), used
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(document, item, first word, similarity) for each document and item: the most similar place."""
-        if not len(words):
-            return
-        found = set()
-        for size, windows in fingerprints(words, sorted(self.tables)):
-            prints, places, near = self.tables[size]
-            parts = windows.view("<u2").reshape(-1, BLOCKS)
-            for block, (order, starts) in enumerate(near):
-                near_some = np.flatnonzero((np.diff(starts) > 0)[parts[:, block]])
-                values = parts[near_some, block].astype(np.int64)
-                counts = starts[values + 1] - starts[values]
-                at = np.repeat(near_some, counts)
-                nth = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
-                entry = order[np.repeat(starts[values], counts) + nth]
-                close = np.bitwise_count(windows[at] ^ prints[entry]) <= RADIUS
-                item, shift = places[entry[close]].T
-                found.update(zip(item.tolist(), (at[close] - shift).tolist(), at[close].tolist(), strict=True))
-        for item, document in sorted({(i, int(np.searchsorted(bounds, w, "right")) - 1) for i, _, w in found}):
-            own = words[bounds[document] : bounds[document + 1]]
-            size = min(SHINGLE, len(self.items[item]))
-            if len(own) >= size:
-                similarity, first = best_run(self.shingles[item], shingles(own, size))
-                if similarity >= ALIKE:
-                    yield document, item, first, similarity
+        hashes, found = {}, set()
+        for size, (keys, items, used) in self.tables.items():
+            if size <= len(words):
+                hashes[size] = shingles(words, size)
+                at = np.flatnonzero(used[hashes[size] % CELLS])
+                document = np.searchsorted(bounds, at, "right") - 1
+                inside = at + size <= bounds[document + 1]
+                at, document = at[inside], document[inside]
+                low, high = (np.searchsorted(keys, hashes[size][at], side) for side in ("left", "right"))
+                for d, a, b in {*zip(document[low < high].tolist(), low[low < high].tolist(), high[low < high].tolist(), strict=True)}:
+                    found.update((d, item) for item in items[a:b].tolist())
+        for document, item in sorted(found):
+            size = self.sizes[item]
+            similarity, first = best_run(self.shingles[item], hashes[size][bounds[document] : bounds[document + 1] - size + 1])
+            if similarity >= ALIKE:
+                yield document, item, first, similarity
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
