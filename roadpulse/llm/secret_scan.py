@@ -2,12 +2,13 @@
 
 The field tags tokens as begin of a secret, inside or outside. It sees each token's shape and length, the word
 and the sign before it, the word after it, and whether the words just before it or the file speak of secrets. It learns from what the
-patterns find in a bounded sample. Viterbi decoding runs only where a tag other than outside can win: a token
+patterns find in a bounded sample, and from made-up sentences with secrets that they miss. Viterbi decoding runs only where a tag other than outside can win: a token
 whose outside score leads by more than all transitions could make up is outside on every best path.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,11 +25,16 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "model")
 
-#: What the model may tag: as long as a secret, with a digit in it.
+#: What the model may tag anywhere: long and with a digit in it. Near words that speak of secrets, any token of eight characters.
 TOKEN = re.compile(r"(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}")
+SHORT_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+SIGN = re.compile(r"[A-Za-z0-9+/_.=-]")
+#: A plain word, also at the end of a sentence.
+PLAIN = re.compile(r"[A-Za-z]?[a-z]+\.*|[A-Z]+\.*")
+NEAR = 40
 WORD_BEFORE = re.compile(r"([A-Za-z_]+)[^A-Za-z_]*$")
 WORD_AFTER = re.compile(r"[^A-Za-z_]*([A-Za-z_]+)")
-TOPIC = re.compile(r"password|passwd|secret|token|api_?key|credential|private|AKIA", re.ASCII | re.IGNORECASE)
+TOPIC = re.compile(r"password|passwd|secret|token|api_?key|credential|private|AKIA|passphrase|passcode|\bpwd\b", re.ASCII | re.IGNORECASE)
 OUTSIDE, BEGIN, INSIDE = range(3)
 CELLS = 1 << 14
 
@@ -58,18 +64,34 @@ def features(text: str, start: int, end: int, topic: bool) -> list[int]:
     word = (m[1].lower() if (m := WORD_BEFORE.search(before)) else "")[-16:]
     follows = (m[1].lower() if (m := WORD_AFTER.match(after)) else "")[:16]
     size, near = min(len(token) // 4, 16), bool(TOPIC.search(before))
-    return [_cell(*x) for x in (("size", size), ("kinds", kinds, min(len(shape), 12) // 3), ("before", word), ("sign", before[-2:]), ("after", follows), ("topic", topic), ("near", near), ("kinds", kinds, near), ("bias",))]
+    return [_cell(*x) for x in (("size", size), ("kinds", kinds, min(len(shape), 12) // 3), ("before", word), ("sign", before[-2:]), ("after", follows), ("topic", topic), ("near", near), ("kinds", kinds, near), ("shape", shape[:8], near), ("bias",))]
+
+
+def candidate_tokens(text: str) -> list[tuple[int, int]]:
+    """Spans of all tokens that may be secrets; a plain word that itself speaks of secrets is none."""
+    found, done = {m.span() for m in TOKEN.finditer(text)}, 0
+    for topic in TOPIC.finditer(text):
+        start = max(done, topic.start() - NEAR)
+        while start > done and SIGN.match(text, start - 1):  # do not cut a token
+            start -= 1
+        for m in SHORT_TOKEN.finditer(text, start):
+            if m.start() > topic.end() + NEAR:
+                break
+            done = m.end()
+            if re.search("[0-9]", m[0]) or not TOPIC.search(m[0]):
+                found.add(m.span())
+    return sorted(found)
 
 
 def token_chains(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[int]]]]:
     """Runs of neighbouring candidate tokens (at most three characters apart) with their features."""
     topic, spans = None, []
-    for m in TOKEN.finditer(text):
+    for span in candidate_tokens(text):
         topic = bool(TOPIC.search(text)) if topic is None else topic
-        if spans and m.start() - spans[-1][1] > 3:
+        if spans and span[0] - spans[-1][1] > 3:
             yield spans, [features(text, *s, topic) for s in spans]
             spans = []
-        spans.append(m.span())
+        spans.append(span)
     if spans:
         yield spans, [features(text, *s, topic) for s in spans]
 
@@ -129,7 +151,8 @@ class SecretModel:
 def tagged_chains(text: str) -> list[tuple[list[list[int]], list[int]]]:
     """Training chains of one text: tokens that a pattern covers are secrets.
 
-    A token that no pattern covers though the words before it speak of secrets may be one; its chain teaches nothing.
+    A token that no pattern covers though the words before it speak of secrets may be one, unless it is a plain word;
+    its chain teaches nothing.
     """
     known, found = pattern_spans(text), []
     for spans, cells in token_chains(text):
@@ -138,17 +161,38 @@ def tagged_chains(text: str) -> list[tuple[list[list[int]], list[int]]]:
             own = next((s for s in known if s[1] < end and start < s[2]), None)
             tags.append(OUTSIDE if own is None else INSIDE if own == last else BEGIN)
             last = own
-        if not any(tag == OUTSIDE and TOPIC.search(text[max(0, start - 40) : start]) for tag, (start, _) in zip(tags, spans, strict=True)):
+        if not any(tag == OUTSIDE and not PLAIN.fullmatch(text, start, end) and TOPIC.search(text, max(0, start - NEAR), start) for tag, (start, end) in zip(tags, spans, strict=True)):
             found.append((cells, tags))
     return found
 
 
+def lesson_chains(times: int = 60) -> list[tuple[list[list[int]], list[int]]]:
+    """Training chains of made-up sentences, for what the patterns cannot teach: short secrets, secrets of words, and plain words nearby."""
+    draw = random.Random(1)
+
+    def word(low: int, high: int) -> str:
+        return "".join(draw.choice("bcdfghlmnprst" if i % 2 else "aeiou") for i in range(draw.randint(low, high)))
+
+    found = []
+    for _ in range(times):
+        topic = draw.choice(["password", "passwd", "pwd", "passphrase", "passcode", "secret", "token", "api key", "credential"])
+        mixed = "".join(draw.choice("abcdefghkmnpqrstuvwxyzABCDEFGHKMNPQRSTUVWXYZ23456789") for _ in range(draw.randint(8, 24)))
+        secrets = [f"{word(5, 8)}{draw.randint(100, 9999)}", f"{word(5, 7)}{draw.randint(2, 9)}{word(1, 2)}{draw.randint(2, 9)}", mixed, "-".join(word(4, 8) for _ in range(draw.randint(3, 5)))]
+        others = [word(8, 14), word(8, 14) + ".", f"{word(4, 8)}-{word(4, 9)}", f"20{draw.randint(10, 40)}-0{draw.randint(1, 9)}-{draw.randint(10, 28)}", f"{draw.randint(10, 99)}.{draw.randint(10, 99)}.{draw.randint(100, 999)}"]
+        for tag, values, forms in ((BEGIN, secrets, ["the {} is {}", "{}: {}", "{} {} {}", "my {} = {}"]), (OUTSIDE, others, ["the {} is {}", "{} {}", "a {} for {} {}", "the {} has {} {}"])):
+            for value in values:
+                text = draw.choice(forms).format(topic, value, word(2, 7))
+                start = text.index(value)
+                found += [(cells, [tag if a < start + len(value) and start < b else OUTSIDE for a, b in spans]) for spans, cells in token_chains(text)]
+    return found
+
+
 def fit_secret_model(docs: DataFrame, sample: int = 2000) -> SecretModel:
-    """Fit on about `sample` documents of `docs` that hold a candidate token, drawn at random with a fixed seed."""
+    """Fit on made-up sentences and about `sample` documents of `docs` that hold a long token, drawn at random with a fixed seed."""
     texts = docs.select("text").filter(F.col("text").rlike(r"[A-Za-z0-9+/_.=-]{12}"))
     share = min(1.0, 2 * sample / max(1, docs.count()))
     chains = [c for row in texts.sample(share, seed=5).limit(sample).toLocalIterator() for c in tagged_chains(row["text"])]
-    return SecretModel.fit(chains[: 4 * sample])
+    return SecretModel.fit(chains[: 4 * sample] + lesson_chains())
 
 
 def scan_text(text: str, model: SecretModel | None) -> list[Span]:
