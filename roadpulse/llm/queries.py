@@ -18,6 +18,8 @@ from roadpulse.llm.secret_scan import find_secrets, fit_secret_model
 from roadpulse.llm.token_files import read_token_files, write_token_files
 from roadpulse.llm.tokens import read_tokenizer
 from roadpulse.llm.url_rules import judge_urls
+from roadpulse.llm.vector_codes import codebooks_digest, compress_vectors
+from roadpulse.llm.whitening import whiten
 from roadpulse.session import new_work_dir
 
 
@@ -127,3 +129,15 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove from every document what stands earlier in the corpus in a passage of 100 bytes or more."""
     cleaned = remove_repeated_passages(documents(spark, base_dir))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compress every embedding to eight entry numbers, with its error, its label's error and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+    code = F.array_join(F.transform("entries", lambda number: F.lpad(F.lower(F.hex(number)), 2, "0")), "")
+    return codes.select("vec_id", code.alias("code"), "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Project every embedding on the 16 leading principal components, each scaled to a variance of one."""
+    return whiten(spark.read.parquet(f"{base_dir}/embeddings.parquet"), components=16)
