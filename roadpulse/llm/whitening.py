@@ -154,8 +154,7 @@ def _each_task(rows: DataFrame, length: int, gather: Callable[[Iterator[np.ndarr
 def _merged(states: DataFrame, tasks: int, merge: Callable[[pa.Table], tuple]) -> tuple[int, np.ndarray, np.ndarray]:
     """All states as one, merged MERGED at a time; as large as one state, whatever the number of vectors."""
     while tasks > 1:
-        group = F.floor(F.col("part") / MERGED).alias("part")
-        states = states.groupBy(group).applyInArrow(lambda key, rows: _state(key[0].as_py(), *merge(rows)), STATE)
+        states = states.withColumn("part", F.floor(F.col("part") / MERGED)).groupBy("part").applyInArrow(lambda key, rows: _state(key[0].as_py(), *merge(rows)), STATE)
         tasks = -(-tasks // MERGED)
     row = states.first()
     return row["n"], np.array(row["sums"], np.int64), np.array(row["numbers"])

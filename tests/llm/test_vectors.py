@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from roadpulse.llm import vector_codes
-from roadpulse.llm.whitening import Spectrum, whiten
+from roadpulse.llm.whitening import Spectrum, merged_spectrum, projected_products, whiten
 
 VECTORS = "vec_id long, embedding array<float>, label int, error string, x string"
 
@@ -131,3 +131,15 @@ def test_updated_and_merged_spectra_equal_a_dense_one():
     whole = parts[0]
     assert np.allclose(whole.vectors @ np.diag(whole.values) @ whole.vectors.T, centred.T @ centred, atol=1e-5)
     assert np.allclose(whole.vectors.T @ whole.vectors, np.eye(12), atol=1e-12)
+
+
+def test_many_tasks_are_merged_in_a_tree(spark):
+    draw = np.random.default_rng(4)
+    rows = draw.integers(-50, 50, (300, 6))
+    table = spark.createDataFrame([(x.tolist(),) for x in rows], "x array<long>").repartition(70)
+    whole = merged_spectrum(table, 6)
+    centred = rows - rows.mean(axis=0)
+    assert (whole.n, whole.sums.tolist()) == (300, rows.sum(axis=0).tolist())
+    assert np.allclose(whole.vectors @ np.diag(whole.values) @ whole.vectors.T, centred.T @ centred)
+    means, products = projected_products(table, whole.n, whole.sums, np.eye(6))
+    assert np.allclose(means, 0) and np.allclose(products, centred.T @ centred / 300)
