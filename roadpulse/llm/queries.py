@@ -20,6 +20,7 @@ from roadpulse.llm.tokens import read_tokenizer
 from roadpulse.llm.url_rules import judge_urls
 from roadpulse.llm.vector_codes import codebooks_digest, compress_vectors
 from roadpulse.llm.whitening import whiten
+from roadpulse.llm.word_passages import remove_known_passages
 from roadpulse.session import new_work_dir
 
 
@@ -141,3 +142,9 @@ def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Project every embedding on the 16 leading principal components, each scaled to a variance of one."""
     return whiten(spark.read.parquet(f"{base_dir}/embeddings.parquet"), components=16)
+
+
+def known_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove from every document what earlier documents hold in 13 consecutive words or more."""
+    cleaned = remove_known_passages(documents(spark, base_dir), length=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,6 +21,7 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 SIGNS = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240607))
 BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
@@ -90,13 +91,16 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def document_words(offsets: np.ndarray, data: np.ndarray, between: np.ndarray = SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For slices of documents: the first document's number, hashes of words in lower case, and each document's bounds in them."""
+def document_words(offsets: np.ndarray, data: np.ndarray, between: np.ndarray = SPACE, form: np.ndarray = LOWER) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For slices of documents: the first document's number, hashes of words, and each document's bounds in them.
+
+    `form` is what each byte value counts as; by default, A to Z count as lower case.
+    """
     for low, high in document_slices(offsets):
         first, last = offsets[low], offsets[high]
         hashes, counts = [], np.zeros(high - low, np.int64)
         for at, part, bounds in _parts(data, offsets[low : high + 1], first, last, between):
-            part = LOWER[part]
+            part = form[part]
             starts, ends = word_spans(part, bounds - at, between)
             hashes.append(hash_runs(part, starts, ends))
             counts += np.diff(np.searchsorted(starts, np.clip(bounds - at, 0, len(part))))
