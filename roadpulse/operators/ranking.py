@@ -66,6 +66,11 @@ def top_recurring_jams(daily: DataFrame, n: int, start, end, levels=(1, 2, 3), k
     return _fan_out(ranked, levels).drop("_rank")
 
 
+def report_order(ranked: DataFrame) -> DataFrame:
+    """The ranking as reports print it: by band, then by days jammed, the highest first."""
+    return ranked.orderBy(F.col("level").desc(), F.col("total_days").desc())
+
+
 def _fan_out(ranked: DataFrame, levels: list[int]) -> DataFrame:
     """Repeat each band's rows once per occurrence in ``levels``, tagging the list position.
 

@@ -7,20 +7,29 @@ write id or one (city, day) bucket.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.labels import named_street
+from roadpulse.functions.percity import city_days, distinct_cities, ntz, on_days
 from roadpulse.functions.timecols import floor_to_day, millis_to_ts
 from roadpulse.operators import current as C
 from roadpulse.operators import history as H
+from roadpulse.operators import ranking as R
 from roadpulse.plans.store import KINDS, ObservationStore
 from roadpulse.sources import feed as FD
 
 # --- ingest -------------------------------------------------------------------------------
 
 
+def seen_polls(store: ObservationStore, days: dict[str, list[date]]) -> DataFrame:
+    """Files whose polls of the given days are stored, from these days' folders alone."""
+    return store.read_polls().filter(on_days(days, "stored_day") & (F.col("status") == "stored"))
+
+
 def ingest_files(store: ObservationStore, files: DataFrame, write_id: str) -> DataFrame:
     """Ingest landed poll files as one write; return one status row per file.
 
@@ -39,7 +48,9 @@ def ingest_files(store: ObservationStore, files: DataFrame, write_id: str) -> Da
     polls = FD.parse_polls(files).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     keys = polls.select("file_path", "city_prefix", "landed_at", "readable", "accepted", "start_ms")
     firsts = FD.duplicate_polls(keys).filter(F.col("duplicate_of").isNull())
-    seen = store.read_polls().filter((F.col("status") == "stored") & (F.col("write_id") != write_id))
+    # Only the days that these files' polls fall on are looked up, however old the store is.
+    days = city_days(keys.filter("accepted").select("city_prefix", F.to_date(millis_to_ts(F.col("start_ms")))))
+    seen = seen_polls(store, days).filter(F.col("write_id") != write_id)
     fresh = firsts.join(seen.select("city_prefix", "start_ms").distinct(), ["city_prefix", "start_ms"], "left_anti")
     stored_files = fresh.select("file_path")
 
@@ -88,7 +99,7 @@ def ingest_files(store: ObservationStore, files: DataFrame, write_id: str) -> Da
     store.write_polls(status, write_id)
     recs.unpersist()
     polls.unpersist()
-    return store.read_polls().filter(F.col("write_id") == write_id).drop("write_id")
+    return store.read_polls().filter(F.col("write_id") == write_id).drop("write_id", "stored_day")
 
 
 INGEST_COLUMNS = ["file_path", "city_prefix", "status", "georss_date", "n_alerts", "n_jams", "n_irregularities", "n_rejected"]
@@ -99,14 +110,15 @@ INGEST_COLUMNS = ["file_path", "city_prefix", "status", "georss_date", "n_alerts
 def refresh_current(store: ObservationStore, cities: DataFrame | None = None) -> DataFrame:
     """Rewrite the current tables of the given cities (all when None); return a summary."""
     summaries = []
+    names = None if cities is None else distinct_cities(cities)
     for kind in KINDS:
-        cur = C.latest_rows(store.read_newest_days(kind, cities))
+        cur = C.latest_rows(store.read_since_current(kind, names))
         if kind == "alerts":
             cur = C.alert_type_level(cur)
         store.write_current(kind, cur)
         written = store.read_current(kind)
-        if cities is not None:
-            written = written.join(cities.select("city_prefix").distinct(), "city_prefix", "left_semi")
+        if names is not None:
+            written = written.filter(F.col("city_prefix").isin(names))
         summaries.append(C.current_summary(written, kind))
     out = summaries[0]
     for s in summaries[1:]:
@@ -155,34 +167,48 @@ def build_accident_history(store: ObservationStore, alerts: DataFrame, since=Non
     return store.replace_buckets("accidents_daily", daily, scope).drop("bucket_day")
 
 
-def touched_days(rows: DataFrame) -> DataFrame:
-    """(city_prefix, bucket_day) event days that usable rows fall on."""
+def rank_stored_history(store: ObservationStore, n: int, start: str, end: str, levels) -> DataFrame:
+    """The recurring-jam ranking from stored daily history; folders of days out of range are never opened.
+
+    Rows come by band and then by days jammed, the highest first.
+    """
+    days = store.read_history("jams_daily").filter((F.col("bucket_day") >= F.lit(start[:10]).cast("date")) & (F.col("bucket_day") <= F.lit(end[:10]).cast("date")))
+    top = R.top_recurring_jams(days.drop("bucket_day"), n, start, end, levels)
+    return R.report_order(top.select("hours_json", "hours_agg", "city_prefix", "street", "level", "total_days", "geojson"))
+
+
+def ordered_jam_history(store: ObservationStore, table: str) -> DataFrame:
+    """Stored hourly or daily jam history, the buckets with the most jams first."""
+    return store.read_history(table).drop("bucket_day").orderBy(F.col("total_jams").desc())
+
+
+def touched_days(rows: DataFrame) -> dict[str, list[date]]:
+    """The event days of each city that usable rows fall on."""
     usable = rows.filter(F.col("date").isNotNull() & named_street(F.col("street")))
-    return usable.select("city_prefix", F.to_date("date").alias("bucket_day")).distinct()
+    return city_days(usable.select("city_prefix", F.to_date("date")))
+
+
+def rows_of_days(rows: DataFrame, days: dict[str, list[date]]) -> DataFrame:
+    """Observations dated on the given days; the range of days reaches the file scan."""
+    every = [d for own in days.values() for d in own]
+    if not every:
+        return rows.limit(0)
+    dated = rows.filter((F.col("date") >= ntz(min(every))) & (F.col("date") < ntz(max(every) + timedelta(days=1))))
+    return dated.withColumn("bucket_day", F.to_date("date")).filter(on_days(days, "bucket_day")).drop("bucket_day")
 
 
 def update_history(store: ObservationStore, jams: DataFrame, alerts: DataFrame, new_jams: DataFrame, new_alerts: DataFrame):
     """Recompute only the event days that new rows touch, over all rows of those days.
 
     Late rows land in their event day whatever their poll time, so the
-    result equals a full rebuild.  Touched days are a (city, day) list; the
-    recompute reads the observation rows of those days only.
+    result equals a full rebuild.
     """
-    jam_days = touched_days(new_jams).checkpoint(eager=True)
-    alert_days = touched_days(new_alerts).checkpoint(eager=True)
-
-    def of_days(rows, days):
-        keyed = rows.withColumn("bucket_day", F.to_date("date"))
-        return keyed.join(days, ["city_prefix", "bucket_day"], "left_semi").drop("bucket_day")
-
-    daily = build_jam_history(store, of_days(jams, jam_days), None, scope=jam_days)
-    acc = build_accident_history(store, of_days(alerts, alert_days), None, scope=alert_days)
-    return daily, acc
+    days = touched_days(new_alerts)
+    alerts_daily = build_accident_history(store, rows_of_days(alerts, days), scope=on_days(days, "bucket_day"))
+    return update_jam_history(store, jams, new_jams), alerts_daily
 
 
 def update_jam_history(store: ObservationStore, jams: DataFrame, new_jams: DataFrame) -> DataFrame:
     """Jam-only form of :func:`update_history`."""
-    days = touched_days(new_jams).checkpoint(eager=True)
-    keyed = jams.withColumn("bucket_day", F.to_date("date"))
-    rows = keyed.join(days, ["city_prefix", "bucket_day"], "left_semi").drop("bucket_day")
-    return build_jam_history(store, rows, None, scope=days)
+    days = touched_days(new_jams)
+    return build_jam_history(store, rows_of_days(jams, days), scope=on_days(days, "bucket_day"))

@@ -8,12 +8,16 @@ back from the written tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.percity import distinct_cities
 from roadpulse.functions.timecols import floor_to_day
 from roadpulse.operators import dedup as D
 from roadpulse.operators import history as H
+from roadpulse.operators.legacy import legacy_values
 from roadpulse.plans import jobs as J
 from roadpulse.plans.store import KINDS, ObservationStore
 from roadpulse.session import new_work_dir
@@ -132,19 +136,10 @@ def city_rebuild(spark: SparkSession, base_dir: str, city: str = "vld") -> DataF
 
 
 def lower_median_key(rows: DataFrame) -> str | None:
-    """Lower median of the distinct batch keys in binary order.
-
-    The distinct keys are range-sorted across the cluster and indexed with
-    ``zipWithIndex`` (per-partition counts, then offsets), so no single task
-    ever holds all keys; only the chosen key reaches the driver.
-    """
+    """Lower median of the distinct batch keys in binary order; only that key reaches the driver."""
     keys = rows.select("batch_key").distinct().filter(F.col("batch_key").isNotNull())
-    n = keys.count()
-    if n == 0:
-        return None
-    target = (n + 1) // 2 - 1
-    indexed = keys.orderBy("batch_key").rdd.map(lambda r: r[0]).zipWithIndex()
-    return indexed.filter(lambda kv: kv[1] == target).keys().first()
+    chosen = keys.orderBy("batch_key").offset((keys.count() - 1) // 2 if keys.count() else 0).first()
+    return chosen and chosen[0]
 
 
 def history_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,43 +155,100 @@ def history_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read_history("jams_daily").drop("bucket_day")
 
 
+# --- cities -------------------------------------------------------------------------------
+
+HISTORY_TABLES = {"jams_hourly": "jams_hourly", "jams_daily": "jams_daily", "alerts_daily": "accidents_daily"}
+CURRENT_TABLES = {f"{kind}_current": kind for kind in KINDS}
+
+
 def city_setup(spark: SparkSession, base_dir: str, clean: bool = False) -> DataFrame:
     """Create every city's observation, current and history tables; report what each city holds."""
     store = fresh_store(spark, "city-setup")
-    cities = read_table(spark, base_dir, "cities").select("city_prefix")
-    return setup_cities(store, cities, clean)
-
-
-HISTORY_TABLES = ("jams_hourly", "jams_daily", "accidents_daily")
+    return setup_cities(store, read_table(spark, base_dir, "cities"), clean)
 
 
 def setup_cities(store: ObservationStore, cities: DataFrame, clean: bool = False, current: bool = True) -> DataFrame:
-    """Ensure all tables exist, those of current state only if ``current``; with ``clean`` the listed cities' rows are dropped from every table.
+    """Create all tables of the cities, those of current state only if ``current``; return one row per city and table.
 
-    Without ``clean``, a city that already holds observations is an error.
-    Returns one row per city and table with the rows it now holds.
+    A table that exists already is an error unless ``clean``, which drops the cities' earlier rows from every table.
     """
-    store.ensure_tables(current)
-    cities = cities.select("city_prefix").distinct()
-    if not clean:
-        for kind in KINDS:
-            held = store.read_obs(kind).join(cities, "city_prefix", "left_semi").select("city_prefix").distinct()
-            present = [r[0] for r in held.collect()]
-            if present:
-                raise ValueError(f"cities already set up in {kind}: {sorted(present)}")
+    names = distinct_cities(cities)
+    if clean:
+        store.drop_cities(names)
     else:
-        store.drop_cities(cities)
-    tables = [f"obs/{k}" for k in KINDS] + [f"current/{k}" for k in KINDS] + [f"history/{t}" for t in HISTORY_TABLES]
-    counts = []
+        present = distinct_cities(store.read_tables().filter(F.col("city_prefix").isin(names)))
+        if present:
+            raise ValueError(f"cities already set up: {present}")
+    store.create_tables(names, [*KINDS, *(CURRENT_TABLES if current else ()), *HISTORY_TABLES])
+    return table_sizes(store, names)
+
+
+def table_sizes(store: ObservationStore, cities: list[str]) -> DataFrame:
+    """(city_prefix, table_name, n_rows) of every table that the cities have, empty ones included."""
+    tables = {kind: store.read_obs(kind) for kind in KINDS}
+    tables |= {name: store.read_current(kind) for name, kind in CURRENT_TABLES.items()}
+    tables |= {name: store.read_history(table) for name, table in HISTORY_TABLES.items()}
+    made = store.read_tables().filter(F.col("city_prefix").isin(cities))
+    rows = [t.groupBy("city_prefix").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("table_name", F.lit(name)) for name, t in tables.items()]
+    return made.join(reduce(DataFrame.unionByName, rows), ["city_prefix", "table_name"], "left").select(
+        "city_prefix", "table_name", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+
+
+def backfill_cities(store: ObservationStore, cities: DataFrame, files: DataFrame, write_id: str, clean: bool = True, with_current: bool = True) -> DataFrame:
+    """Set up cities from their landed poll files: tables, observations, current state and history, in this order.
+
+    Files of other cities are ignored.  Every step replaces what an earlier attempt of it left, so a stopped run is
+    simply started again with ``clean``.  Returns one row per city and table.
+    """
+    setup_cities(store, cities, clean, with_current)
+    names = distinct_cities(cities)
+    own = F.col("city_prefix").isin(names)
+    J.ingest_files(store, files.filter(own), write_id)
+    if with_current:
+        J.refresh_current(store, cities)
+    scope = F.col("city_prefix").isin(names)
+    J.build_jam_history(store, store.read_obs("jams").filter(own), scope=scope)
+    J.build_accident_history(store, store.read_obs("alerts").filter(own), scope=scope)
+    return table_sizes(store, names)
+
+
+def city_backfill(spark: SparkSession, base_dir: str, clean: bool = True, with_current: bool = True) -> DataFrame:
+    """Set up every city from its archive of landed polls; the rows that each of its nine tables holds then."""
+    store = fresh_store(spark, "city-backfill")
+    cities, files = read_table(spark, base_dir, "cities"), read_table(spark, base_dir, "poll_files")
+    return backfill_cities(store, cities, files, "backfill", clean, with_current)
+
+
+# --- upkeep -------------------------------------------------------------------------------
+
+IMPORT_WRITES = 4
+
+
+def store_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the observation tables by several writes, as polls arrive, then rewrite closed days into few files.
+
+    Returns the rows and files of each kind, city and day.
+    """
+    store = fresh_store(spark, "store-compaction")
     for kind in KINDS:
-        counts.append(store.read_obs(kind).groupBy("city_prefix").count().withColumn("table", F.lit(f"obs/{kind}")))
-        counts.append(store.read_current(kind).groupBy("city_prefix").count().withColumn("table", F.lit(f"current/{kind}")))
-    for t in HISTORY_TABLES:
-        counts.append(store.read_history(t).groupBy("city_prefix").count().withColumn("table", F.lit(f"history/{t}")))
-    held = counts[0]
-    for c in counts[1:]:
-        held = held.unionByName(c)
-    grid = cities.select("city_prefix", F.explode(F.array(*[F.lit(t) for t in tables])).alias("table"))
-    return grid.join(held, ["city_prefix", "table"], "left").select(
-        "city_prefix", "table", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("n_rows")
-    )
+        rows = read_table(spark, base_dir, TABLE_OF_KIND[kind])
+        for nth in range(IMPORT_WRITES):
+            store.import_table(kind, rows.filter(F.pmod(F.xxhash64("batch_key"), F.lit(IMPORT_WRITES)) == nth), f"import-{nth}")
+        store.compact(kind)
+    reports = [store.file_report(kind).select(F.lit(kind).alias("kind"), "*") for kind in KINDS]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def stored_history_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fill the stored jam history, then rank recurring jams from its daily table alone, in the order of a printed report."""
+    store = fresh_store(spark, "stored-ranking")
+    J.build_jam_history(store, read_table(spark, base_dir, "jam_obs"))
+    return J.rank_stored_history(store, 10, "2026-05-03", "2026-06-01", [1, 2, 3])
+
+
+def legacy_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Import the three observation tables with real nulls, link lists and poll days; return the irregularities."""
+    store = fresh_store(spark, "legacy-import")
+    for kind in KINDS:
+        store.import_table(kind, legacy_values(read_table(spark, base_dir, TABLE_OF_KIND[kind])))
+    return store.read_obs("irregularities")

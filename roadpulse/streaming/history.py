@@ -1,9 +1,9 @@
 """Streaming upkeep of jam history as observation batches arrive.
 
-Each micro-batch of stored jam observations is appended to the store under a
+Each micro-batch of jam observations is appended to the store by event day, under a
 write id of the query and batch (retries overwrite it), then the hourly and
 daily jam history of exactly the (city, event day) buckets the batch touches
-is recomputed from all rows seen so far.  Late rows, whatever their gap to
+is recomputed from the rows of these days, which are the only ones read.  Late rows, whatever their gap to
 earlier rows, land in their own event day: no watermark drops anything, and no
 streaming state is kept beyond the store itself.
 """
@@ -19,8 +19,8 @@ from roadpulse.streaming.ingest import batch_write_id
 
 
 def history_batch(store: ObservationStore, batch: DataFrame, write_id: str) -> None:
-    store.write_obs("jams", batch, write_id)
-    J.update_jam_history(store, store.read_obs("jams"), batch)
+    store.write_rows("jam_events", batch, write_id, day="date")
+    J.update_jam_history(store, store.read_events(J.touched_days(batch)), batch)
 
 
 def jam_obs_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
