@@ -32,10 +32,6 @@ def clean_point(p: Column) -> Column:
     return F.when(p.isNotNull(), point(p["x"], p["y"]))
 
 
-def clean_line(line: Column) -> Column:
-    return F.transform(line, lambda v: point(v["x"], v["y"]))
-
-
 def line_segments(line: Column) -> Column:
     """Undirected, sorted, distinct segments of one line (empty for lines of < 2 distinct vertices).
 
@@ -60,16 +56,6 @@ def merge_segment_sets(collected: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(collected)))
 
 
-def merged_line_agg(segments: Column) -> Column:
-    """Aggregate: merged line of a group from per-row segment arrays."""
-    return merge_segment_sets(F.collect_set(segments))
-
-
-def merged_points_agg(p: Column) -> Column:
-    """Aggregate: sorted distinct points of a group (nulls skipped)."""
-    return F.sort_array(F.collect_set(clean_point(p)))
-
-
 # --- projections ---------------------------------------------------------------------------
 
 def mercator_x(x: Column) -> Column:

@@ -7,19 +7,6 @@ from pyspark.sql import functions as F
 
 # Alert subtypes per severity class, as the feed names them.  Any other
 # subtype (including empty, null and unknown ones) is "low".
-LOW_SUBTYPES = (
-    "ACCIDENT_MINOR",
-    "HAZARD_ON_ROAD",
-    "HAZARD_ON_ROAD_OBJECT",
-    "HAZARD_ON_ROAD_POT_HOLE",
-    "HAZARD_ON_SHOULDER",
-    "HAZARD_ON_SHOULDER_ANIMALS",
-    "HAZARD_ON_SHOULDER_CAR_STOPPED",
-    "HAZARD_ON_SHOULDER_MISSING_SIGN",
-    "JAM_LIGHT_TRAFFIC",
-    "ROAD_CLOSED_EVENT",
-    "WEATHER_HEAT_WAVE",
-)
 MEDIUM_SUBTYPES = (
     "HAZARD_ON_ROAD_CONSTRUCTION",
     "HAZARD_ON_ROAD_ICE",

@@ -30,25 +30,33 @@ def history_range_filter(daily: DataFrame, start, end, levels) -> DataFrame:
     return daily.filter((F.col("gdate_days") > lo) & (F.col("gdate_days") < hi) & F.col("level").isin(*list(levels)))
 
 
+def _day_hours() -> F.Column:
+    return F.collect_list(F.struct(F.col("gdate_days").alias("day"), F.col("hours")))
+
+
 def _hours_json(day_hours) -> F.Column:
     ordered = F.sort_array(day_hours)
     return F.to_json(F.transform(ordered, lambda e: F.create_map(day_text(e["day"]), e["hours"])))
 
 
-def jam_recurrence(daily: DataFrame, start, end, levels, keys=("city_prefix",)) -> DataFrame:
-    """Per (city, band, street, merged line): days jammed, all hours, day-by-day hours JSON."""
-    rows = history_range_filter(daily, start, end, levels)
-    return rows.groupBy(*keys, "level", "street", "the_geom").agg(
+def _recurring(daily: DataFrame, start, end, levels, keys) -> DataFrame:
+    return history_range_filter(daily, start, end, levels).groupBy(*keys, "level", "street", "the_geom").agg(
         F.count(F.lit(1)).cast("int").alias("total_days"),
         F.sort_array(F.flatten(F.collect_list("hours"))).alias("agg_hours"),
-        _hours_json(F.collect_list(F.struct(F.col("gdate_days").alias("day"), F.col("hours")))).alias("hours_json"),
+        _day_hours().alias("day_hours"),
     )
 
 
+def jam_recurrence(daily: DataFrame, start, end, levels, keys=("city_prefix",)) -> DataFrame:
+    """Per (city, band, street, merged line): days jammed, all hours, day-by-day hours JSON."""
+    groups = _recurring(daily, start, end, levels, keys)
+    return groups.withColumn("hours_json", _hours_json(F.col("day_hours"))).drop("day_hours")
+
+
 def top_recurring_jams(daily: DataFrame, n: int, start, end, levels=(1, 2, 3), keys=("city_prefix",)) -> DataFrame:
     """Top ``n`` recurring stretches per (city, band); a band listed twice repeats its rows."""
     levels = list(levels)
-    groups = jam_recurrence(daily, start, end, sorted(set(levels)), keys)
+    groups = _recurring(daily, start, end, sorted(set(levels)), keys)
     w = Window.partitionBy(*keys, "level").orderBy(
         F.col("total_days").desc(), F.size("agg_hours").desc(), F.col("street").asc(), F.col("the_geom").asc()
     )
@@ -59,7 +67,7 @@ def top_recurring_jams(daily: DataFrame, n: int, start, end, levels=(1, 2, 3), k
         "street",
         "total_days",
         F.sort_array(F.array_distinct("agg_hours")).alias("hours_agg"),
-        "hours_json",
+        _hours_json(F.col("day_hours")).alias("hours_json"),
         geojson_segments(F.col("the_geom")).alias("geojson"),
         "_rank",
     )
@@ -107,5 +115,5 @@ def hours_concat(daily: DataFrame) -> DataFrame:
 
 def hours_by_day(daily: DataFrame) -> DataFrame:
     return daily.groupBy("city_prefix", "level", "street").agg(
-        _hours_json(F.collect_list(F.struct(F.col("gdate_days").alias("day"), F.col("hours")))).alias("hours_json")
+        _hours_json(_day_hours()).alias("hours_json")
     )

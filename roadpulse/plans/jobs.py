@@ -70,8 +70,7 @@ def ingest_files(store: ObservationStore, files: DataFrame, write_id: str) -> Da
     )
     file_rejects = keys.filter(~F.col("accepted")).select(
         "file_path", "city_prefix", F.lit("poll").alias("kind"), F.lit(None).cast("int").alias("position"),
-        F.when(~F.col("readable"), F.lit("body is not a JSON object"))
-        .otherwise(F.lit("startTimeMillis missing or not an integer")).alias("reason"),
+        FD.file_problem().alias("reason"),
     )
     store.write_rejects(file_rejects.unionByName(rec_rejects), write_id)
 

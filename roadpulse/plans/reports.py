@@ -35,9 +35,16 @@ def _irregularities(spark, base_dir):
     return read_table(spark, base_dir, "irregularity_obs")
 
 
-def daily_history(spark: SparkSession, base_dir: str, since=None) -> DataFrame:
-    """Daily jam history (no cutoff by default) computed from the jam observations."""
-    return H.jams_daily(H.jams_hourly(_jams(spark, base_dir), since), since)
+def daily_history(spark: SparkSession, base_dir: str, since=None, between: tuple[str, str] | None = None) -> DataFrame:
+    """Daily jam history computed from the jam observations, of all days or at least of those between two dates.
+
+    The bounds are plain comparisons on the event time, so the file scan skips what lies outside.
+    """
+    jams = _jams(spark, base_dir)
+    if between:
+        start, end = (F.lit(day[:10]).cast("timestamp_ntz") for day in between)
+        jams = jams.filter((F.col("date") >= start) & (F.col("date") < F.timestamp_add("DAY", F.lit(1), end)))
+    return H.jams_daily(H.jams_hourly(jams, since), since)
 
 
 # --- history rollups ----------------------------------------------------------------------
@@ -151,21 +158,21 @@ def hours_affected(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- ranking --------------------------------------------------------------------------------
 
 def history_range_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.history_range_filter(daily_history(spark, base_dir), "2026-05-10", "2026-05-20", [2, 3])
+    return R.history_range_filter(daily_history(spark, base_dir, between=("2026-05-10", "2026-05-20")), "2026-05-10", "2026-05-20", [2, 3])
 
 
 def jam_recurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = R.jam_recurrence(daily_history(spark, base_dir), RANGE_START, RANGE_END, ALL_BANDS)
+    out = R.jam_recurrence(daily_history(spark, base_dir, between=(RANGE_START, RANGE_END)), RANGE_START, RANGE_END, ALL_BANDS)
     return out.select("city_prefix", "level", "street", "the_geom", "total_days", "agg_hours", "hours_json")
 
 
 def top_recurring_jams(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = R.top_recurring_jams(daily_history(spark, base_dir), 10, RANGE_START, RANGE_END, ALL_BANDS)
+    out = R.top_recurring_jams(daily_history(spark, base_dir, between=(RANGE_START, RANGE_END)), 10, RANGE_START, RANGE_END, ALL_BANDS)
     return out.select(*R.RANKING_COLUMNS)
 
 
 def level_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.level_fanout(daily_history(spark, base_dir), 5, RANGE_START, RANGE_END, [3, 1, 3])
+    return R.level_fanout(daily_history(spark, base_dir, between=(RANGE_START, RANGE_END)), 5, RANGE_START, RANGE_END, [3, 1, 3])
 
 
 def hours_concat(spark: SparkSession, base_dir: str) -> DataFrame:

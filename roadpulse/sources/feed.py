@@ -1,9 +1,10 @@
 """Landed poll documents -> typed poll rows, feed records and rejects.
 
 A poll document is a JSON object with ``startTimeMillis``/``endTimeMillis`` and
-optional ``alerts``, ``jams`` and ``irregularities`` arrays.  Bodies are parsed
-once into VARIANT with ``try_parse_json`` (unreadable text gives null, never an
-error); records are exploded with their 0-based position and read field by
+optional ``alerts``, ``jams`` and ``irregularities`` arrays.  A body is parsed
+once, with an explicit schema: its arrays become lists of VARIANT records, so
+only a single record has to fit into a VARIANT, not the document.  The records of
+all kinds are exploded together with their 0-based position and read field by
 field with explicit types (see :mod:`roadpulse.functions.feedvalues`).  All of
 this is narrow (no shuffle): each file's rows stay in the task that read it.
 """
@@ -33,38 +34,37 @@ def select_kinds(kinds) -> list[str]:
     return out
 
 
+DOCUMENT = "startTimeMillis variant, endTimeMillis variant, alerts array<variant>, jams array<variant>, irregularities array<variant>, broken string"
+JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+
+
 def parse_polls(poll_files: DataFrame) -> DataFrame:
-    """Add ``doc`` (VARIANT or null), ``readable``, ``start_ms``, ``end_ms`` and ``accepted``.
+    """Add ``doc`` (the parsed fields), ``readable``, ``start_ms``, ``end_ms`` and ``accepted``.
 
     A file is readable when its body parses as a JSON object; it is accepted
     when, in addition, ``startTimeMillis`` is an integral number.
     """
-    doc = F.try_parse_json(F.col("body"))
-    parsed = poll_files.withColumn("doc", doc)
-    readable = V.is_object(F.col("doc"))
-    start_ms = V.as_long_exact(V.field(F.col("doc"), "startTimeMillis"))
-    end_ms = V.as_long_exact(V.field(F.col("doc"), "endTimeMillis"))
+    # As the output of explode, the parsed document is computed once; filters on it aren't pushed below the parsing.
+    parsed = poll_files.select("*", F.explode(F.array(F.from_json("body", DOCUMENT, JSON))).alias("doc"))
+    # `broken` is also set where one field has another type than expected, so those bodies are looked at again.
+    whole = F.from_json("body", "nothing boolean, broken string", JSON)
+    readable = F.when(F.col("doc.broken").isNull(), F.col("doc").isNotNull()).otherwise(whole["broken"].isNull())
     return (
         parsed.withColumn("readable", readable)
-        .withColumn("start_ms", F.when(F.col("readable"), start_ms))
-        .withColumn("end_ms", F.when(F.col("readable"), end_ms))
+        .withColumn("start_ms", F.when(F.col("readable"), V.as_long_exact(F.col("doc.startTimeMillis"))))
+        .withColumn("end_ms", F.when(F.col("readable"), V.as_long_exact(F.col("doc.endTimeMillis"))))
         .withColumn("accepted", F.col("readable") & F.col("start_ms").isNotNull())
     )
 
 
-def records_array(doc: Column, kind: str) -> Column:
-    return F.try_variant_get(doc, f"$.{kind}", "array<variant>")
-
-
-def array_length(doc: Column, kind: str) -> Column:
-    records = records_array(doc, kind)
-    return F.when(records.isNotNull(), F.size(records)).otherwise(0).cast("int")
+def array_length(kind: str) -> Column:
+    return F.coalesce(F.size(F.col("doc")[kind]), F.lit(0)).cast("int")
 
 
 def feed_scan(poll_files: DataFrame) -> DataFrame:
     """One row per landed file: readability, poll bounds and record counts per kind."""
     p = parse_polls(poll_files)
-    counts = [F.when(F.col("readable"), array_length(F.col("doc"), k)).alias(f"n_{k}") for k in KINDS]
+    counts = [F.when(F.col("readable"), array_length(k)).alias(f"n_{k}") for k in KINDS]
     return p.select("file_path", "city_prefix", "landed_at", "readable", "start_ms", "end_ms", *counts)
 
 
@@ -72,7 +72,7 @@ def feed_kind_select(poll_files: DataFrame, kinds) -> DataFrame:
     """Record counts of the chosen kinds per accepted file; unchosen arrays are never read."""
     keys = select_kinds(kinds)
     p = parse_polls(poll_files).filter("accepted")
-    per_kind = F.array(*[F.struct(F.lit(k).alias("kind"), array_length(F.col("doc"), k).alias("n_records")) for k in keys])
+    per_kind = F.array(*[F.struct(F.lit(k).alias("kind"), array_length(k).alias("n_records")) for k in keys])
     return p.select("file_path", F.inline(per_kind))
 
 
@@ -86,20 +86,19 @@ def poll_time_range(poll_files: DataFrame) -> DataFrame:
     )
 
 
+def _records(kinds) -> Column:
+    """The records of the chosen kinds in one list, each with its kind and position."""
+
+    def tagged(kind: str) -> Column:
+        own = F.coalesce(F.col("doc")[kind], F.array().cast("array<variant>"))
+        return F.transform(own, lambda rec, i: F.struct(F.lit(kind).alias("kind"), i.alias("position"), rec.alias("rec")))
+
+    return F.concat(*[tagged(kind) for kind in kinds])
+
+
 def feed_records(polls: DataFrame, kinds=KINDS, keep=("file_path", "city_prefix", "landed_at", "start_ms")) -> DataFrame:
     """Explode the chosen arrays of accepted polls: one row per record with ``kind``, ``position``, ``rec``."""
-    accepted = polls.filter("accepted")
-    parts = []
-    for k in kinds:
-        parts.append(
-            accepted.select(
-                *keep, F.lit(k).alias("kind"), F.posexplode(records_array(F.col("doc"), k)).alias("position", "rec")
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return polls.filter("accepted").select(*keep, F.inline(_records(kinds)))
 
 
 # --- record validation -------------------------------------------------------------------
@@ -134,23 +133,18 @@ def record_problems_any(rec: Column) -> Column:
     )
 
 
+def file_problem() -> Column:
+    return F.when(~F.col("readable"), F.lit("body is not a JSON object")).otherwise(F.lit("startTimeMillis missing or not an integer"))
+
+
 def feed_rejects(poll_files: DataFrame) -> DataFrame:
     """Unstorable files (kind 'poll') and records, one row each, with a reason."""
-    polls = parse_polls(poll_files)
-    bad_files = polls.filter(~F.col("accepted")).select(
-        "file_path",
-        "city_prefix",
-        F.lit("poll").alias("kind"),
-        F.lit(None).cast("int").alias("position"),
-        F.when(~F.col("readable"), F.lit("body is not a JSON object"))
-        .otherwise(F.lit("startTimeMillis missing or not an integer"))
-        .alias("reason"),
-    )
-    recs = feed_records(polls).withColumn("problems", record_problems_any(F.col("rec")))
-    bad_recs = recs.filter(F.size("problems") > 0).select(
-        "file_path", "city_prefix", "kind", F.col("position").cast("int"), F.array_join("problems", "; ").alias("reason")
-    )
-    return bad_files.unionByName(bad_recs)
+    whole = F.array(F.struct(F.lit("poll").alias("kind"), F.lit(None).cast("int").alias("position"), F.lit(None).cast("variant").alias("rec")))
+    items = parse_polls(poll_files).select(
+        "file_path", "city_prefix", file_problem().alias("of_file"), F.inline(F.when(F.col("accepted"), _records(KINDS)).otherwise(whole)))
+    problems = F.when(F.col("kind") == "poll", F.array("of_file")).otherwise(record_problems_any(F.col("rec")))
+    return items.withColumn("problems", problems).filter(F.size("problems") > 0).select(
+        "file_path", "city_prefix", "kind", "position", F.array_join("problems", "; ").alias("reason"))
 
 
 # --- flattening ---------------------------------------------------------------------------
@@ -367,8 +361,7 @@ def point_geometry(poll_files: DataFrame) -> DataFrame:
 
 def line_geometry(poll_files: DataFrame) -> DataFrame:
     polls = parse_polls(poll_files)
-    parts = [valid_records(polls, k, keep=("file_path",)) for k in ("jams", "irregularities")]
-    recs = parts[0].unionByName(parts[1])
+    recs = feed_records(polls, ("jams", "irregularities"), keep=("file_path",)).filter(F.size(record_problems_any(F.col("rec"))) == 0)
     line = V.as_line(_f("line"))
     return recs.select(
         "file_path", "kind", F.col("position").cast("int").alias("position"), line.alias("the_geom")

@@ -10,6 +10,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .appName("roadpulse-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.sources import feed as FD
 
@@ -108,3 +109,21 @@ def test_per_object_views_skip_non_objects(spark):
     assert FD.coerce_columns(f).count() == 1
     t = FD.normalize_text(f).first()
     assert t.street is None and t.reportdescription is None
+
+
+def test_fields_of_other_types_leave_a_document_readable(spark):
+    bodies = ['{"alerts": {}}', '{"startTimeMillis": 5, "alerts": 7, "jams": [{}]}', "{'startTimeMillis': 5}", '{"startTimeMillis": 5, "x": NaN}', "[{}]"]
+    scan = [(r.readable, r.start_ms, r.n_alerts, r.n_jams) for r in FD.feed_scan(files(spark, bodies)).orderBy("file_path").collect()]
+    assert scan == [(True, None, 0, 0), (True, 5, 0, 1), (False, None, None, None), (False, None, None, None), (False, None, None, None)]
+
+
+def test_documents_are_read_and_parsed_once_whatever_their_size(spark, tmp_path, capsys):
+    record = '{"line": [], "pubMillis": 3, "street": "%s"}' % ("s" * 100_000)
+    large = spark.createDataFrame([("f", "tst", datetime(2026, 5, 4), 1399)], "file_path string, city_prefix string, landed_at timestamp_ntz, n int")
+    many = F.concat(F.lit('{"startTimeMillis": 5, "jams": ['), F.repeat(F.lit(record + ","), F.col("n")), F.lit(record + "]}"))
+    scan = FD.feed_scan(large.withColumn("body", many)).first()
+    assert (scan.readable, scan.start_ms, scan.n_jams) == (True, 5, 1400)
+    files(spark, [doc()]).write.parquet(str(tmp_path / "polls"))
+    FD.feed_rejects(spark.read.parquet(str(tmp_path / "polls"))).explain("formatted")
+    plan = capsys.readouterr().out.split("\n\n")[0]
+    assert plan.count("Scan parquet") == 1 and "Union" not in plan

@@ -5,6 +5,7 @@ import os
 import duckdb
 import pytest
 
+from roadpulse.plans import jams as J
 from roadpulse.plans import reports as R
 
 TABLES = ("jam_obs", "alert_obs")
@@ -15,6 +16,9 @@ CASES = [
     (R.time_buckets, R.TIME_BUCKETS_SQL, None),
     (R.distinct_counts, R.DISTINCT_COUNTS_SQL, None),
     (R.hours_affected, R.HOURS_AFFECTED_SQL, None),
+    (J.jam_causes, J.JAM_CAUSES_SQL, None),
+    (J.jam_lifetimes, J.JAM_LIFETIMES_SQL, None),
+    (J.current_jams_vs_history, J.CURRENT_JAMS_VS_HISTORY_SQL, None),
     (R.jams_current, R.JAMS_CURRENT_SQL, ["city_prefix", "georss_date", "position", "batch_key", "uuid", "level"]),
     (R.alert_type_level, R.ALERT_TYPE_LEVEL_SQL, ["city_prefix", "georss_date", "position", "batch_key", "type", "subtype", "type_level"]),
 ]
