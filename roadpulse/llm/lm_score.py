@@ -14,13 +14,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from roadpulse.llm.textarrays import document_words, mix, text_buffers
 
 PART_BYTES = 8 << 20
+#: The column with a document's part; no column of the documents has this name.
+PART = "_scoring_part"
 START, ANY = np.uint64(0x5BD1E995), np.uint64(0x1B873593)
 #: Counts of an n-gram: as a word or pair in all texts and in the target's, as the word before in both.
 KINDS = 4
@@ -58,15 +62,22 @@ def unpack_numbers(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8")[:, 0]
 
 
-def count_ngrams(parts: DataFrame, ranges: int) -> DataFrame:
+def _is_target(table: pa.Table, wanted: pa.ChunkedArray) -> np.ndarray:
+    return pc.is_in(table["doc_id"], wanted.combine_chunks()).to_numpy(zero_copy_only=False)
+
+
+def count_ngrams(parts: DataFrame, wanted: DataFrame, ranges: int) -> DataFrame:
     """(part, range, n, counts) for each part of the documents: the whole corpus's counts of the part's n-grams.
 
-    `parts` needs part, text and a boolean `target`. `ranges` is a power of two, by which the hashes are divided.
+    `parts` needs PART, doc_id and text; `wanted` has PART and doc_id of the target's texts. `ranges` is a power of
+    two, by which the hashes are divided.
     """
 
-    def count(table: pa.Table) -> pa.Table:
+    def count(table: pa.Table, targets: pa.Table) -> pa.Table:
+        if not len(table):
+            return pa.table([pa.array([], pa.int64())] * 3 + [pa.array([], pa.binary())] * 2, [PART, "range", "n", "hashes", "counts"])
         hashes, places, bounds = part_ngrams(table["text"])
-        wanted = np.repeat(np.array(table["target"].to_pylist(), bool), np.diff(bounds))
+        wanted = np.repeat(_is_target(table, targets["doc_id"]), np.diff(bounds))
         counts = np.zeros((KINDS, len(hashes)), np.int64)
         for model, (word, before, pair) in enumerate((places, places[:, wanted])):
             counts[model] = np.bincount(word, minlength=len(hashes)) + np.bincount(pair, minlength=len(hashes))
@@ -76,8 +87,8 @@ def count_ngrams(parts: DataFrame, ranges: int) -> DataFrame:
         cuts = [*np.searchsorted(hashes, starts).tolist(), len(hashes)]
         rows = [(i, b - a, pack_numbers(np.diff(hashes[a:b], prepend=np.uint64(0))), pack_numbers(counts[:, a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
         number, n, packed, own = zip(*rows, strict=True)
-        part = pa.array([table["part"][0].as_py()] * len(rows), pa.int64())
-        return pa.table([part, pa.array(number, pa.int64()), pa.array(n, pa.int64()), pa.array(packed), pa.array(own)], ["part", "range", "n", "hashes", "counts"])
+        part = pa.array([table[PART][0].as_py()] * len(rows), pa.int64())
+        return pa.table([part, pa.array(number, pa.int64()), pa.array(n, pa.int64()), pa.array(packed), pa.array(own)], [PART, "range", "n", "hashes", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         sizes = table["n"].to_pylist()
@@ -87,10 +98,10 @@ def count_ngrams(parts: DataFrame, ranges: int) -> DataFrame:
         total = np.array([np.bincount(place, x) for x in own])
         ends = np.cumsum([0, *sizes])
         counts = pa.array([pack_numbers(total[:, place[a:b]]) for a, b in zip(ends, ends[1:], strict=False)])
-        return pa.table([table["part"], table["range"], table["n"], counts], ["part", "range", "n", "counts"])
+        return pa.table([table[PART], table["range"], table["n"], counts], [PART, "range", "n", "counts"])
 
-    schema = "part long, range long, n long, {}counts binary"
-    sent = parts.select("part", "text", "target").groupBy("part").applyInArrow(count, schema.format("hashes binary, "))
+    schema = f"{PART} long, range long, n long, {{}}counts binary"
+    sent = parts.groupBy(PART).cogroup(wanted.groupBy(PART)).applyInArrow(count, schema.format("hashes binary, "))
     return sent.groupBy("range").applyInArrow(add, schema.format(""))
 
 
@@ -117,14 +128,17 @@ def score_documents(docs: DataFrame, wanted: DataFrame, pair_weight: float = 0.6
     docs = docs.drop("target", *added)
     n_parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     vocabulary = count_vocabulary(docs)
-    parts = mark_targets(docs, wanted, n_parts)
-    names = [*docs.columns, "target"]
+    parts, wanted = dealt_parts(docs, wanted, n_parts)
+    names = docs.columns
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
+        if not len(table):
+            return pa.table([pa.array([], pa.from_numpy_dtype(bool))] * len(schema), schema.names).cast(to_arrow_schema(schema))
         hashes, places, bounds = part_ngrams(table["text"])
+        is_target, counts = _is_target(table, counts["doc_id"]), counts.filter(pc.is_valid(counts["range"]))
         ranges = sorted(zip(*(counts[x].to_pylist() for x in ("range", "n", "counts")), strict=True))
         totals = np.concatenate([unpack_numbers(x, KINDS * n).reshape(KINDS, n) for _, n, x in ranges], axis=1)
-        inside = np.repeat(np.array(table["target"].to_pylist(), bool), np.diff(bounds))
+        inside = np.repeat(is_target, np.diff(bounds))
         own, losses = [own_counts(x, bounds) for x in places], []
         for model, counted in enumerate((1, inside)):
             tables = totals[model], totals[2 + model], totals[model]
@@ -134,25 +148,24 @@ def score_documents(docs: DataFrame, wanted: DataFrame, pair_weight: float = 0.6
             ends = np.concatenate([[0], np.cumsum(-np.log(np.minimum(chance, 1)))])
             losses.append(np.diff(ends[bounds]) / np.maximum(np.diff(bounds), 1))
         background, target = losses
-        values = [np.diff(bounds), target, background, background - target]
-        return pa.table([*(table[x] for x in names), *map(pa.array, values)], [*names, *added])
+        values = [is_target, np.diff(bounds), target, background, background - target]
+        return pa.table([*(table[x] for x in names), *map(pa.array, values)], schema.names)
 
-    kinds = [LongType(), DoubleType(), DoubleType(), DoubleType()]
-    schema = StructType([*(parts.schema[x] for x in names), *(StructField(n, k) for n, k in zip(added, kinds, strict=True))])
-    counts = count_ngrams(parts, 1 << (n_parts - 1).bit_length())
-    return parts.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(score, schema)
+    kinds = [BooleanType(), LongType(), DoubleType(), DoubleType(), DoubleType()]
+    schema = StructType([*(parts.schema[x] for x in names), *(StructField(n, k) for n, k in zip(["target", *added], kinds, strict=True))])
+    counts = count_ngrams(parts, wanted, 1 << (n_parts - 1).bit_length()).unionByName(wanted, allowMissingColumns=True)
+    return parts.groupBy(PART).cogroup(counts.groupBy(PART)).applyInArrow(score, schema)
 
 
-def mark_targets(docs: DataFrame, wanted: DataFrame, n_parts: int) -> DataFrame:
-    """Documents with the part they belong to and a boolean `target`: whether their doc_id is among those of `wanted`.
+def dealt_parts(docs: DataFrame, wanted: DataFrame, n_parts: int) -> tuple[DataFrame, DataFrame]:
+    """Documents, and the distinct doc_ids of `wanted`, each with the part that they belong to.
 
-    Both sides are dealt by part, so that the texts move once for this join and for all work on parts.
+    Both steps on parts take the documents with all columns, so that Spark moves the texts once for the two.
     """
 
     def part(key: Column) -> Column:
-        return F.pmod(key, F.lit(n_parts)).cast("long").alias("part")
+        return F.pmod(key, F.lit(n_parts)).cast("long").alias(PART)
 
     of_document = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-    wanted = wanted.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct().select("doc_id", part(F.xxhash64("doc_id")), F.lit(True).alias("target"))
-    docs, wanted = docs.withColumn("part", part(of_document)).repartition(n_parts, "part"), wanted.repartition(n_parts, "part")
-    return docs.join(wanted, ["part", "doc_id"], "left").withColumn("target", F.coalesce("target", F.lit(False)))
+    ids = wanted.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).filter("doc_id is not null").distinct()
+    return docs.select("*", part(of_document)).repartition(n_parts, PART), ids.select(part(F.xxhash64("doc_id")), "doc_id")
