@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
@@ -33,24 +34,34 @@ class _Memo(dict):
         return value
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    """Kept for the next tasks of a worker; it takes as long to read as some megabytes of text to encode."""
+    return Tokenizer.from_str(tokenizer_json)
+
+
 class TextEncoder:
-    """Encodes texts to little-endian 32-bit ids; special tokens' strings are ordinary text."""
+    """Encodes texts to little-endian 32-bit ids, the same ones as the tokenizer gives for whole texts."""
 
     def __init__(self, tokenizer_json: str, most_words: int = 600_000):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer = _tokenizer(tokenizer_json)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge, self.most_words = self.tokenizer.model.tokenize, most_words
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.signs = _Memo(lambda code: byte_level.pre_tokenize_str(chr(code))[0][0])
+        self.space = self.signs[32]
         self.words = _Memo(self._word)
         self.spaced = _Memo(self._spaced)
 
     def _word(self, word: str) -> bytes:
         if word.isalpha() or word[0] == " " and word[1:].isalpha():
-            signs = word.replace(" ", self.signs[32]) if word.isascii() else word.translate(self.signs)
-            return array("I", [t.id for t in self.merge(signs)]).tobytes()
+            return self._letters(word)
         return self._whole(word)
 
+    def _letters(self, word: str) -> bytes:
+        signs = word.replace(" ", self.space) if word.isascii() else word.translate(self.signs)
+        return array("I", [t.id for t in self.merge(signs)]).tobytes()
+
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -60,7 +71,7 @@ class TextEncoder:
     def _spaced(self, part: str) -> bytes | None:
         """Ids of a space and this part; none where the next space would belong to a longer run of white space."""
         if part.isalpha():
-            return self._word(" " + part)
+            return self._letters(" " + part)
         if part[-1:] in MARKS and part[:-1].isalpha():
             return self.spaced[part[:-1]] + self.words[part[-1]]
         return None if not part or part[-1].isspace() or SEPARATORS.search(part) else self._parts(" " + part)
@@ -72,6 +83,8 @@ class TextEncoder:
                 memo.clear()
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return self._whole(text)
         first, *others = text.split(" ")
         try:
             return b"".join([self._spaced(first) and self._parts(first), *map(self.spaced.__getitem__, others)])
