@@ -30,6 +30,8 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 DIMENSIONS = 4096
+#: Documents in one matrix of frequencies, which takes 32 kB for each.
+SLICE_ROWS = 256
 
 #: Letters in lower case and all bytes of letters beyond ASCII stay; everything else is a space.
 LETTERS = np.where((LOWER >= 97) & (LOWER <= 122) | (LOWER >= 128), LOWER, 32).astype(np.uint32)
@@ -37,7 +39,7 @@ LETTERS = np.where((LOWER >= 97) & (LOWER <= 122) | (LOWER >= 128), LOWER, 32).a
 
 def letter_frequencies(offsets: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
     """For slices of documents, a matrix of root frequencies of hashed letter pairs and triples, each row of length 1."""
-    for low, high in document_slices(offsets, 1 << 20):
+    for low, high in document_slices(offsets, 1 << 20, SLICE_ROWS):
         count, first = high - low, offsets[low]
         total = np.zeros(count * DIMENSIONS, np.int64)
         # A very long document is counted in parts that overlap by two bytes.

@@ -58,11 +58,12 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets.astype(np.int64), np.frombuffer(data or b"", np.uint8)
 
 
-def document_slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of documents holding about `most` bytes together; a longer document stands alone."""
+def document_slices(offsets: np.ndarray, most: int = SLICE_BYTES, most_rows: int = 1 << 62) -> Iterator[tuple[int, int]]:
+    """Ranges of at most `most_rows` documents holding about `most` bytes together; a longer document stands alone."""
     low = 0
     while low < len(offsets) - 1:
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + most, "right")) - 1)
+        high = min(high, low + most_rows)
         yield low, high
         low = high
 
