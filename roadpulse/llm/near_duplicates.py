@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ SHINGLE = 5
 RETAINED = 64
 NEEDED = 28
 BLOCK = 512
+FILTER_BITS = 1 << 26
+#: Bits in one value of Spark's bitmap functions.
+BITMAP_BITS = 1 << 15
 IN_ALL_BLOCKS = 16
 PERCENT = 75
 
@@ -109,6 +113,27 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray]) -> Iterator[t
         yield from ((i, int(j)) for j in np.flatnonzero(found))
 
 
+def maybe_among(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows whose doc_id is in `listed`, and a few others: an exact join can follow without moving all rows.
+
+    The filter is a table of `FILTER_BITS` bits, 8 MB whatever the number of rows; the more of them are listed, the
+    more others pass.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    block, bit = F.call_function("div", place, F.lit(BITMAP_BITS)), F.pmod(place, F.lit(BITMAP_BITS))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for number, bitmap in listed.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit)).collect():
+        bits[number * BITMAP_BITS // 8 :][: len(bitmap)] = np.frombuffer(bitmap, np.uint8)
+    sent = rows.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def is_set(places: pd.Series) -> pd.Series:
+        place = places.to_numpy()
+        return pd.Series(sent.value[place >> 3] >> (place & 7) & 1 == 1)
+
+    return rows.filter(is_set(place))
+
+
 def compare_groups(docs: DataFrame, seats: DataFrame) -> DataFrame:
     """(a, b) for enough similar pairs of each group to connect all that similar pairs of the group connect.
 
@@ -142,7 +167,7 @@ def compare_groups(docs: DataFrame, seats: DataFrame) -> DataFrame:
                 found.append((ids[left[i]], ids[right[j]]))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    sets = docs.select("doc_id", "text").join(seats, "doc_id").mapInArrow(full_sets, StructType([*seats.schema, StructField("shingles", BinaryType())]))
+    sets = maybe_among(docs.select("doc_id", "text"), seats).join(seats, "doc_id").mapInArrow(full_sets, StructType([*seats.schema, StructField("shingles", BinaryType())]))
     return sets.select("doc_id", "cluster", "part", "shingles", F.inline("seats")).groupBy("cluster", "group").applyInArrow(link, "a long, b long")
 
 
@@ -167,7 +192,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     in_all = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.ceil(F.col("n") / IN_ALL_BLOCKS)) == 0
     blocks = F.when(in_all, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(_among(F.col("blocks"))))
     seats = sized.select("doc_id", "cluster", F.col("doc_id").alias("part"), F.transform(blocks, lambda k: _seat(k, True, True)).alias("seats"))
-    compare_groups(docs, seats).write.parquet(f"{folder}/within")
+    seats.write.parquet(f"{folder}/seats")
+    compare_groups(docs, spark.read.parquet(f"{folder}/seats")).write.parquet(f"{folder}/within")
     within = spark.read.parquet(f"{folder}/within")
 
     large = sized.filter("blocks > 1").select("doc_id", "cluster", "n", "blocks")
