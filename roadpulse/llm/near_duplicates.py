@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +29,7 @@ SHINGLE = 5
 RETAINED = 64
 NEEDED = 28
 BLOCK = 512
-FILTER_BITS = 1 << 26
-#: Bits in one value of Spark's bitmap functions.
-BITMAP_BITS = 1 << 15
+FILTER_BITS = 1 << 24
 IN_ALL_BLOCKS = 16
 PERCENT = 75
 
@@ -116,22 +113,15 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray]) -> Iterator[t
 def maybe_among(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Rows whose doc_id is in `listed`, and a few others: an exact join can follow without moving all rows.
 
-    The filter is a table of `FILTER_BITS` bits, 8 MB whatever the number of rows; the more of them are listed, the
-    more others pass.
+    The filter is broadcast as at most `FILTER_BITS` / 64 numbers of 64 bits, whatever the number of rows; the more
+    of them are listed, the more others pass.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    block, bit = F.call_function("div", place, F.lit(BITMAP_BITS)), F.pmod(place, F.lit(BITMAP_BITS))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for number, bitmap in listed.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit)).collect():
-        bits[number * BITMAP_BITS // 8 :][: len(bitmap)] = np.frombuffer(bitmap, np.uint8)
-    sent = rows.sparkSession.sparkContext.broadcast(bits)
-
-    @F.pandas_udf("boolean")
-    def is_set(places: pd.Series) -> pd.Series:
-        place = places.to_numpy()
-        return pd.Series(sent.value[place >> 3] >> (place & 7) & 1 == 1)
-
-    return rows.filter(is_set(place))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = listed.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    found = rows.withColumn("word", word).join(F.broadcast(bits), "word")
+    return found.filter(F.getbit("bits", bit) == 1).select(rows.columns)
 
 
 def compare_groups(docs: DataFrame, seats: DataFrame) -> DataFrame:
