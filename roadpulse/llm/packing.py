@@ -2,9 +2,10 @@
 
 The search needs only how many pieces there are of each length, at most one number for each length up
 to the capacity, however large the corpus is. Bin completion takes the longest piece left, enumerates
-the undominated fillings of the room beside it and applies the best one to as many rows as the pieces
-allow. Branches whose waste already exceeds that of the best complete packing are pruned. Tasks then look
-up each piece's place by its length and its rank among the pieces of that length.
+the undominated fillings of the room beside it and applies each to as many rows as the pieces allow.
+Best fit completes every branch, which gives the packings to beat, and branches are pruned once their
+waste rules out fewer rows than the best packing has. Tasks then look up each piece's place by its length
+and its rank among the pieces of that length.
 """
 
 from __future__ import annotations
@@ -25,73 +26,116 @@ from roadpulse.session import new_work_dir
 Packing = list[tuple[tuple[int, ...], int]]
 
 
-def fillings(counts: list[int], longest: int, room: int, most: int = 3, steps: int = 4000) -> list[tuple[int, ...]]:
-    """Up to `most` fillings of `room` beside the longest piece, best fit first, longer pieces first among equals.
+def best_fit(counts: list[int], capacity: int) -> Packing:
+    """Pack `counts[n]` pieces of each length n, longest first, each into the fullest row that still has room for it.
 
-    A filling is left out where a longer piece fits in place of one of its own (it is dominated).
+    Rows that are filled alike are handled together, so the time depends on the number of lengths, not of pieces.
     """
-    best: list[tuple[int, tuple[int, ...]]] = []
-    left = steps
-
-    def search(top: int, room: int, chosen: tuple[int, ...]) -> None:
-        nonlocal left
-        length, extended = min(top, room), False
-        while length > 0 and left > 0 and not (len(best) >= most and best[-1][0] == 0):
-            if counts[length] - (length == longest) > chosen.count(length):
-                left -= 1
-                extended = True
-                search(length, room - length, (*chosen, length))
-            length -= 1
-        if not extended:
-            best.append((room, chosen))
-            best.sort(key=lambda x: (x[0], len(x[1])))
-            del best[most:]
-
-    search(longest, room, ())
-    return [chosen for _, chosen in best]
-
-
-def plan_packing(lengths: dict[int, int], capacity: int, nodes: int = 500) -> Packing:
+    packing: Packing = []
+    groups: list[Packing] = [[] for _ in range(capacity + 1)]  # rows by the room they have left
+    open_rooms = 0  # one bit for each room that some row has
+    for length in range(capacity, 0, -1):
+        left = counts[length]
+        while left:
+            fitting = open_rooms >> length
+            room = length + (fitting & -fitting).bit_length() - 1 if fitting else capacity
+            row, rows = groups[room].pop() if fitting else ((), left)
+            each = room // length
+            filled = min(rows, left // each)
+            if not filled:
+                each, filled = left, 1
+            if fitting and rows > filled:
+                groups[room].append((row, rows - filled))
+            elif fitting and not groups[room]:
+                open_rooms ^= 1 << room
+            left -= each * filled
+            room -= each * length
+            groups[room].append((row + (length,) * each, filled))
+            open_rooms |= (room > 0) << room
+    for group in groups:
+        packing += group
+    return packing
+
+
+def _up_to(sums: int, most: int) -> int:
+    """The bits of `sums`, each also moved up by 1 to `most` places."""
+    done = 0
+    while done < most:
+        step = min(done + 1, most - done)
+        sums |= sums << step
+        done += step
+    return sums
+
+
+def fillings(counts: list[int], longest: int, room: int, most: int = 3, steps: int = 2000) -> list[tuple[int, ...]]:
+    """The `most` undominated fillings of `room` beside the longest piece, best fit first, then those of fewer pieces.
+
+    A filling is dominated, and left out, if a piece that it does not use fits in place of a shorter one or of
+    several that are not longer together, or fits into the room that is left. `steps` bounds the partial fillings looked at.
+    """
+    free = sum(1 << n for n in range(1, room + 1) if counts[n] > (n == longest))
+    found: list[tuple[int, tuple[int, ...]]] = []
+    used: Counter[int] = Counter([longest])
+
+    def search(top: int, room: int, chosen: tuple[int, ...], one: int, several: int, free: int) -> None:
+        # Bits of `one` are the lengths chosen, of `several` the sums of no or of two and more of them, of `free` the lengths not used up.
+        nonlocal steps
+        steps -= 1
+        if several & free:
+            return
+        longer = _up_to(one << 1, room - 1) if room else 0
+        if not free & (_up_to(several, room) | longer):
+            found.append((room, chosen))
+        options = free & ((2 << min(top, room)) - 1)
+        while options and steps > 0:
+            length = options.bit_length() - 1
+            options ^= 1 << length
+            used[length] += 1
+            rest = free ^ (1 << length) if used[length] == counts[length] else free
+            search(length, room - length, (*chosen, length), one | 1 << length, several | (one | several & ~1) << length, rest)
+            used[length] -= 1
+
+    search(room, room, (), 0, 1, free)
+    return [chosen for _, chosen in sorted(found, key=lambda x: (x[0], len(x[1])))[:most]]
+
+
+def plan_packing(lengths: dict[int, int], capacity: int, nodes: int = 3000) -> Packing:
     """Rows as (lengths in one row, number of such rows); no row exceeds the capacity and every piece is used once.
 
-    `nodes` bounds the branches tried after the first complete packing, which is the best fit at every step.
+    Every branch is completed by best fit, and the completion with the fewest rows is kept; so there are never more
+    rows than plain best fit needs. The search ends at the fewest rows that all tokens could fill, or after `nodes`
+    branches: finding the least number of rows for certain can take exponential time.
     """
     counts = [lengths.get(n, 0) for n in range(capacity + 1)]
     total = sum(n * c for n, c in enumerate(counts))
-    fewest = -(-total // capacity)
-    best: Packing = []
-    best_rows = None
-    # Each open branch: what is left, the longest length left, the rows so far and their number.
-    branches = [(counts, capacity, (), 0, 0)]
-    while branches and (best_rows is None or nodes > 0):
+    best = best_fit(counts, capacity)
+    best_rows = sum(times for _, times in best)
+    # Each open branch: what is left, the longest length left, the rows so far, their number and their waste.
+    branches: list[tuple[list[int], int, Packing, int, int]] = [(counts, capacity, [], 0, 0)]
+    while branches and nodes > 0:
         counts, longest, rows, n_rows, waste = branches.pop()
         while longest and not counts[longest]:
             longest -= 1
-        if not longest:
-            if best_rows is None or n_rows < best_rows:
-                best_rows, best = n_rows, []
-                while rows:
-                    rows, row = rows
-                    best.append(row)
-            if best_rows == fewest:
-                break
+        if not longest or -(-(total + waste) // capacity) >= best_rows:
             continue
-        if best_rows is not None:
-            nodes -= 1
-            if -(-(total + waste) // capacity) >= best_rows:
-                continue
-        choices = fillings(counts, longest, capacity - longest)
-        for filling in reversed(choices):
+        nodes -= 1
+        tried = []
+        for filling in fillings(counts, longest, capacity - longest):
             used = Counter((longest, *filling))
             times = min(counts[n] // k for n, k in used.items())
             rest = counts.copy()
             for n, k in used.items():
                 rest[n] -= k * times
-            row = ((longest, *filling), times)
-            branches.append((rest, longest, (rows, row), n_rows + times, waste + times * (capacity - sum(row[0]))))
-        if len(branches) > 4 * capacity:  # the oldest branches differ from the best fit earliest
-            del branches[: len(branches) - 4 * capacity]
-    return best[::-1]
+            row = (longest, *filling)
+            branch = rest, longest, [*rows, (row, times)], n_rows + times, waste + times * (capacity - sum(row))
+            completion = best_fit(rest, capacity)
+            completed = branch[3] + sum(times for _, times in completion)
+            if completed < best_rows:
+                best_rows, best = completed, branch[2] + completion
+            tried.append((completed, branch))
+        # The branch whose completion needs the fewest rows is followed first.
+        branches += [branch for _, branch in sorted(tried, key=lambda x: x[0])[::-1]]
+    return best
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -122,38 +166,43 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     The rows are written once to the session's shared folder, numbered within each task and length, so
     give only columns that are needed. Sequences are numbered from 0 and filled without gaps from offset 0.
+    Columns of the input called sequence_id or offset are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     names, schema = pieces.columns, pieces.schema
+    own = [f"own_{i}" for i in range(len(names))]  # names that no column added here can have
+    own_length = own[names.index("length")]
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            lengths = batch.column(names.index("length")).to_numpy().astype(np.int64)
+            lengths = batch.column(own_length).to_numpy().astype(np.int64)
             order = np.argsort(lengths, kind="stable")
             each = np.bincount(lengths, minlength=capacity + 1)
             nth = np.empty(len(lengths), np.int64)
             nth[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(each) - each, each) + np.repeat(seen, each)
             seen += each
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(nth), task)), pa.array(nth)], [*names, "_task", "_nth"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(nth), task)), pa.array(nth)], [*own, "task", "nth"])
 
     spark, folder = pieces.sparkSession, new_work_dir(pieces.sparkSession, "packing")
-    numbered = pieces.mapInArrow(number, StructType([*schema, StructField("_task", LongType()), StructField("_nth", LongType())]))
+    fields = [StructField(name, field.dataType) for name, field in zip(own, schema, strict=True)]
+    numbered = pieces.toDF(*own).mapInArrow(number, StructType([*fields, StructField("task", LongType()), StructField("nth", LongType())]))
     numbered.write.mode("overwrite").parquet(f"{folder}/pieces")
     numbered = spark.read.parquet(f"{folder}/pieces")
-    by_task = numbered.groupBy("length", "_task").agg(F.count("*").alias("n"))
+    by_task = numbered.groupBy(F.col(own_length).alias("length"), "task").agg(F.count("*").alias("n"))
     lengths = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # one row a length
     place = _placer(plan_packing(lengths, capacity), capacity)
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-            rank = columns["_nth"].to_numpy() + columns["_before"].to_numpy()
-            sequence, offset = place(columns["length"].to_numpy().astype(np.int64), rank)
-            yield pa.RecordBatch.from_arrays([*(columns[n] for n in names), pa.array(sequence), pa.array(offset)], [*names, "sequence_id", "offset"])
+            rank = columns["nth"].to_numpy() + columns["before"].to_numpy()
+            sequence, offset = place(columns[own_length].to_numpy().astype(np.int64), rank)
+            yield pa.RecordBatch.from_arrays([*(columns[n] for n in own), pa.array(sequence), pa.array(offset)], [*names, "sequence_id", "offset"])
 
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
-    before = by_task.select("length", "_task", F.coalesce(before, F.lit(0)).alias("_before"))
-    return numbered.join(before, ["length", "_task"]).mapInArrow(
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    before = by_task.select(F.col("length").alias(own_length), "task", F.coalesce(before, F.lit(0)).alias("before"))
+    return numbered.join(before, [own_length, "task"]).mapInArrow(
         put, StructType([*schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     )
 
