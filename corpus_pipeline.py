@@ -21,8 +21,9 @@ from roadpulse.session import new_work_dir
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised, and set lang to the predicted one for the others."""
-    found = identify_languages(docs, fit_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    own = [name if name == "text" else f"own_{name}" for name in docs.columns]  # a column called score is not replaced then
+    found = identify_languages(docs.toDF(*own), fit_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    return found.withColumn("own_lang", F.col("lang_pred")).select(own).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
