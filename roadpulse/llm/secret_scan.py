@@ -230,19 +230,20 @@ def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, model: SecretModel | None, mask: str = "[secret]") -> DataFrame:
-    """Documents with every found secret replaced by `mask`; overlapping spans become one mask. Columns stay as they are."""
+    """Documents with every found secret replaced by `mask`; overlapping spans become one mask. Other columns stay as they are."""
+    at = docs.columns.index("text")
+    sent = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by CELLS
 
-    @F.pandas_udf("string")
-    def masked(texts, spans):
-        def one(text, own):
-            for start, end in reversed(_merged([(s["start"], s["end"]) for s in own])):
-                text = text[:start] + mask + text[end:]
-            return text
+    def masked(text: str | None) -> str | None:
+        for start, end in reversed(_merged([(start, end) for _, start, end in scan_text(text or "", sent.value)])):
+            text = text[:start] + mask + text[end:]
+        return text
 
-        return texts.combine(spans, one)
+    def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(at, "text", pa.array([masked(text.as_py()) for text in batch.column(at)], pa.string()))
 
-    found = find_secrets(docs, model)
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked("text", "spans")).otherwise(F.col("text"))).drop("spans")
+    return docs.mapInArrow(hide, docs.schema)
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
