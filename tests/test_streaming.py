@@ -2,12 +2,14 @@
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators import history as H
 from roadpulse.plans import jobs as J
 from roadpulse.plans.store import ObservationStore
+from roadpulse.plans.streams import land_files
 from roadpulse.streaming import history as SH
 from roadpulse.streaming import ingest as SI
 
@@ -73,3 +75,11 @@ def test_streams_with_their_own_checkpoints_share_a_store(spark, tmp_path):
         query.awaitTermination()
         assert query.exception() is None
     assert store.read_obs("jams").count() == 2
+
+
+def test_landed_documents_are_read_a_few_at_a_time(spark, tmp_path):
+    polls = spark.range(150).select(F.concat(F.lit("f"), F.col("id")).alias("file_path"), F.lit("{}").alias("body"))
+    land_files(polls.coalesce(1), str(tmp_path / "landing"))
+    [path] = (tmp_path / "landing").glob("*.parquet")
+    meta = pq.ParquetFile(path).metadata
+    assert meta.num_rows == 150 and max(meta.row_group(n).num_rows for n in range(meta.num_row_groups)) <= 16
