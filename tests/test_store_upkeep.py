@@ -167,3 +167,13 @@ def test_legacy_values_follow_the_schema(spark):
         ("NULL", "NULL", at, at.date(), None, [], 1), ("a", "b", None, None, "null ", [], None),
         ("a", "b", at, at.date(), "", [None, None], 2), ("a", "b", at, at.date(), None, ["x", None], 2)]
     assert legacy_values(once).collect() == once.collect()
+
+
+def test_compaction_shuffles_rows_once(spark, store):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = store._dealt(store._parts("jams", store._layout("jams"))[0])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
