@@ -169,6 +169,13 @@ def test_legacy_values_follow_the_schema(spark):
     assert legacy_values(once).collect() == once.collect()
 
 
+def test_imported_days_are_grouped_into_few_files(spark, tmp_path):
+    store = ObservationStore(spark, str(tmp_path / "store"))
+    polls = [(f"2026-05-{4 + n % 3:02d} 08:{n:02d}:00", f"u{n}") for n in range(24)]
+    store.import_table("jams", observations(spark, store, polls).repartition(8))
+    assert [files(store, date(2026, 5, day)) for day in (4, 5, 6)] == [[(False if day == 6 else True, 8, 1)] for day in (4, 5, 6)]
+
+
 def test_compaction_shuffles_rows_once(spark, store):
     kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
