@@ -10,7 +10,7 @@ band).  The alert rollup keeps every alert type unless ``types`` is given.
 
 Scale notes: every rollup is one hash aggregation whose partial (map-side)
 step already deduplicates geometry and ids, so a hot street only ships its
-distinct segments, not its rows.  Whole-history merges (``line_union``) first
+distinct lines, not its rows.  Whole-history merges (``line_union``) first
 deduplicate (street, segment) pairs on a key that includes the segment, which
 spreads a hot street over all reducers before the final collect.
 """
@@ -63,13 +63,14 @@ def jams_hourly(jams: DataFrame, since=None) -> DataFrame:
         F.col("level").alias("raw_level"),
         "uuid",
         "the_geom",
-        line_segments(F.col("the_geom")).alias("segs"),
     )
+    # A jam is seen in many polls: each distinct line is cut into segments once, not once an observation.
+    lines = F.collect_set("the_geom")
     agg = rows.groupBy("city_prefix", "gdate_hours", "street", "raw_level").agg(
         F.count(F.lit(1)).cast("int").alias("total_jams"),
         distinct_with_null(F.col("uuid")).alias("n_uuid"),
         distinct_with_null(F.col("the_geom")).alias("n_geom"),
-        merge_segment_sets(F.collect_set("segs")).alias("the_geom"),
+        merge_segment_sets(F.transform(lines, line_segments)).alias("the_geom"),
     )
     return agg.select(
         "city_prefix", "gdate_hours", "street", level_band(F.col("raw_level")).alias("level"),

@@ -19,8 +19,9 @@ from roadpulse.streaming.ingest import batch_write_id
 
 
 def history_batch(store: ObservationStore, batch: DataFrame, write_id: str) -> None:
-    store.write_rows("jam_events", batch, write_id, day="date")
-    J.update_jam_history(store, store.read_events(J.touched_days(batch)), batch)
+    store.write_rows("jam_events", batch, write_id, day="date", grouped=True)
+    days = J.touched_days(batch)
+    J.update_jam_history(store, store.read_events(days), batch, days)
 
 
 def jam_obs_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

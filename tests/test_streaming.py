@@ -12,6 +12,7 @@ from roadpulse.plans.store import ObservationStore
 from roadpulse.plans.streams import land_files
 from roadpulse.streaming import history as SH
 from roadpulse.streaming import ingest as SI
+from tests.helpers import jams, line
 
 
 def _land(df, folder, key, n):
@@ -83,3 +84,12 @@ def test_landed_documents_are_read_a_few_at_a_time(spark, tmp_path):
     [path] = (tmp_path / "landing").glob("*.parquet")
     meta = pq.ParquetFile(path).metadata
     assert meta.num_rows == 150 and max(meta.row_group(n).num_rows for n in range(meta.num_row_groups)) <= 16
+
+
+def test_history_cuts_each_distinct_line_once(spark):
+    rows = jams(spark, [(f"2026-05-04 08:{n:02d}:00", "Main", 4, "a", line((0, 0), (1, 0), (1, 1))) for n in range(3)])
+    hourly = H.jams_hourly(rows)
+    [row] = hourly.collect()
+    assert (row.total_jams, row.n_uuid, row.n_geom, len(row.the_geom)) == (3, 1, 1, 2)
+    before_grouping = hourly._jdf.queryExecution().optimizedPlan().toString().partition("Aggregate")[2].partition("\n")[2]
+    assert "zip_with" not in before_grouping
