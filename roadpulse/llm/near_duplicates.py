@@ -72,7 +72,7 @@ def candidate_clusters(sketched: DataFrame) -> DataFrame:
     entries.write.parquet(folder + "/entries")
     entries = spark.read.parquet(folder + "/entries")
     first = entries.groupBy("value").agg(F.min("doc_id").alias("first"))
-    links = entries.join(first, "value").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+    links = entries.join(first, "value").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 
 
