@@ -14,12 +14,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from roadpulse.llm.textarrays import LOWER, document_slices, text_buffers
+from roadpulse.llm.textarrays import LOWER, document_slices, small_batches, text_buffers
 
 #: Families of common languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -31,7 +31,7 @@ FAMILIES = {
 UNKNOWN = "und"
 DIMENSIONS = 4096
 #: Documents in one matrix of frequencies, which takes 32 kB for each.
-SLICE_ROWS = 256
+SLICE_ROWS = 64
 
 #: Letters in lower case and all bytes of letters beyond ASCII stay; everything else is a space.
 LETTERS = np.where((LOWER >= 97) & (LOWER <= 122) | (LOWER >= 128), LOWER, 32).astype(np.uint32)
@@ -39,7 +39,7 @@ LETTERS = np.where((LOWER >= 97) & (LOWER <= 122) | (LOWER >= 128), LOWER, 32).a
 
 def letter_frequencies(offsets: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
     """For slices of documents, a matrix of root frequencies of hashed letter pairs and triples, each row of length 1."""
-    for low, high in document_slices(offsets, 1 << 20, SLICE_ROWS):
+    for low, high in document_slices(offsets, 1 << 18, SLICE_ROWS):
         count, first = high - low, offsets[low]
         total = np.zeros(count * DIMENSIONS, np.int64)
         # A very long document is counted in parts that overlap by two bytes.
@@ -121,17 +121,19 @@ def fit_languages(labelled: DataFrame, per_language: int = 600) -> LanguageModel
     if not sizes:
         return None
 
-    @F.udf("array<double>", useArrow=False)
-    def features(text: str) -> list[float]:
+    @F.udf(VectorUDT(), useArrow=False)
+    def features(text: str) -> SparseVector:
         data = text.encode()
-        return next(letter_frequencies(np.array([0, len(data)]), np.frombuffer(data, np.uint8)))[0].tolist()
+        row = next(letter_frequencies(np.array([0, len(data)]), np.frombuffer(data, np.uint8)))[0]
+        held = np.flatnonzero(row)  # a few hundred of all dimensions in most texts
+        return Vectors.sparse(DIMENSIONS, held, row[held])
 
     family_of = {language: name for name, members in FAMILIES.items() for language in members}
     family_of = {language: family_of.get(language, language) for language in sizes}
     share = F.create_map(*[F.lit(x) for language, n in sizes.items() for x in (language, min(1.0, per_language / n))])
     family = F.create_map(*[F.lit(x) for pair in family_of.items() for x in pair])
     drawn = labelled.filter(F.rand(7) < share[F.col("lang")])
-    rows = drawn.select("lang", family[F.col("lang")].alias("family"), array_to_vector(features("text")).alias("features")).persist()
+    rows = drawn.select("lang", family[F.col("lang")].alias("family"), features("text").alias("features")).persist()
     try:
         families = sorted(set(family_of.values()))
         languages = [PairwiseClassifier.fit(rows, "lang", sorted(x for x in sizes if family_of[x] == name)) for name in families]
@@ -150,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     sent = docs.sparkSession.sparkContext.broadcast(model)  # a few vectors of fixed length for each pair of languages
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             column = batch.column(names.index("text"))
             languages, scores = np.full(len(column), UNKNOWN, object), np.zeros(len(column))
             if sent.value and len(column):

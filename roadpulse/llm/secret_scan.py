@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from roadpulse.llm.textarrays import small_batches
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 #: A maximal run that is too short cannot hold a longer match, so these two need no check afterwards.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
@@ -222,7 +224,7 @@ def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by CELLS
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in scan_text(text.as_py() or "", sent.value)] for text in batch.column(names.index("text"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, span)], [*names, "spans"])
 
@@ -240,7 +242,7 @@ def mask_secrets(docs: DataFrame, model: SecretModel | None, mask: str = "[secre
         return text
 
     def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.set_column(at, "text", pa.array([masked(text.as_py()) for text in batch.column(at)], pa.string()))
 
     return docs.mapInArrow(hide, docs.schema)

@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = (1 << 19) - 1
+PART_ROWS = 500
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -48,6 +49,13 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts of at most `PART_ROWS`, so that what is made from them is small too."""
+    for batch in batches:
+        for low in range(0, len(batch), PART_ROWS):
+            yield batch.slice(low, PART_ROWS)
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(offsets, bytes) of a string or binary column; a null counts as an empty text."""
     if column.null_count:

@@ -15,6 +15,8 @@ from functools import lru_cache
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
+from roadpulse.llm.textarrays import small_batches
+
 PARTS = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ɏ]+(?![\w'])|\s*\S+|\s+")
 #: White space to Python but not to the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -76,6 +78,11 @@ class TextEncoder:
             return self.spaced[part[:-1]] + self.words[part[-1]]
         return None if not part or part[-1].isspace() or SEPARATORS.search(part) else self._parts(" " + part)
 
+    def forget(self) -> None:
+        """Free the remembered words. They and the encoder refer to each other, so they would outlive it for long."""
+        self.words.clear()
+        self.spaced.clear()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a null has none, as an empty text."""
         for memo in (self.words, self.spaced):
@@ -93,10 +100,13 @@ class TextEncoder:
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Each batch with the ids of its texts."""
+    """Small batches of the same rows, each with the ids of its texts."""
     encoder = TextEncoder(tokenizer_json)
-    for batch in batches:
-        yield batch, [encoder.encode(text.as_py()) for text in batch.column("text")]
+    try:
+        for batch in small_batches(batches):
+            yield batch, [encoder.encode(text.as_py()) for text in batch.column("text")]
+    finally:
+        encoder.forget()
 
 
 def read_tokenizer(path: str) -> str:
