@@ -5,11 +5,13 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadpulse.operators.legacy import legacy_values
 from roadpulse.operators.ranking import top_recurring_jams
 from roadpulse.plans import jobs as J
+from roadpulse.plans import store as S
 from roadpulse.plans.runs import backfill_cities, setup_cities, table_sizes
 from roadpulse.plans.store import ObservationStore
 from roadpulse.streaming import ingest as SI
@@ -184,3 +186,17 @@ def test_compaction_shuffles_rows_once(spark, store):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("grouped", [True, False])
+def test_a_write_keeps_some_days_open_and_sorts_only_beyond_them(spark, tmp_path, monkeypatch, grouped):
+    name, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **b: seen.append(spark.conf.get(name)) or write(*a, **b))
+    store, before = ObservationStore(spark, str(tmp_path)), spark.conf.get(name)
+    polls = [(f"2026-05-{1 + i % 7:02d} 08:00:00", f"u{i}") for i in range(30)] + [(None, "none")]
+    rows = observations(spark, store, polls).coalesce(1)
+    for most in (32, 2):
+        monkeypatch.setattr(S, "OPEN_FILES", most)
+        store.import_table("jams", rows, f"open-{most}", grouped=grouped)
+    assert seen == ["32", "2"] and spark.conf.get(name) == before
+    assert held(store) == Counter({("aaa", uuid): 2 for _, uuid in polls})
