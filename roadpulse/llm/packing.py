@@ -11,7 +11,7 @@ and its rank among the pieces of that length.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from roadpulse.llm.tokens import encode_batches
 from roadpulse.session import new_work_dir
 
 Packing = list[tuple[tuple[int, ...], int]]
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+PIECES = StructType().add("doc_id", "long").add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
 
 
 def best_fit(counts: list[int], capacity: int) -> Packing:
@@ -138,12 +140,7 @@ def plan_packing(lengths: dict[int, int], capacity: int, nodes: int = 3000) -> P
     return best
 
 
-def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Each document's ids and end id in pieces of at most `capacity`; only the first piece of a longer one may be shorter.
-
-    Returns doc_id, piece (from 0), start, length and ids (binary, little-endian 32 bits). A null text counts as empty.
-    """
-
+def _cutter(tokenizer_json: str, capacity: int, end_id: int) -> Batches:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4").tobytes()
         for batch, encoded in encode_batches(batches, tokenizer_json):
@@ -156,9 +153,17 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end
             if rows:
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+                yield pa.RecordBatch.from_arrays(columns, PIECES.names)
+
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+    """Each document's ids and end id in pieces of at most `capacity`; only the first piece of a longer one may be shorter.
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    Returns doc_id, piece (from 0), start, length and ids (binary, little-endian 32 bits). A null text counts as empty.
+    """
+    return docs.select("doc_id", "text").mapInArrow(_cutter(tokenizer_json, capacity, end_id), PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -169,14 +174,25 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Columns of the input called sequence_id or offset are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    names, schema = pieces.columns, pieces.schema
+    return _pack(pieces, lambda batches: batches, pieces.schema, capacity)
+
+
+def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+    """The same as `pack` of `token_pieces`, but each task cuts and numbers pieces in one Python worker, not in two."""
+    return _pack(docs.select("doc_id", "text"), _cutter(tokenizer_json, capacity, end_id), PIECES, capacity)
+
+
+def _pack(rows: DataFrame, pieces_of: Batches, schema: StructType, capacity: int) -> DataFrame:
+    """Pack what `pieces_of` makes of the rows; `schema` is that of the pieces."""
+    names = schema.names
     own = [f"own_{i}" for i in range(len(names))]  # names that no column added here can have
-    own_length = own[names.index("length")]
+    at = names.index("length")
+    own_length = own[at]
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in batches:
-            lengths = batch.column(own_length).to_numpy().astype(np.int64)
+        for batch in pieces_of(batches):
+            lengths = batch.column(at).to_numpy().astype(np.int64)
             order = np.argsort(lengths, kind="stable")
             each = np.bincount(lengths, minlength=capacity + 1)
             nth = np.empty(len(lengths), np.int64)
@@ -184,9 +200,9 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             seen += each
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(nth), task)), pa.array(nth)], [*own, "task", "nth"])
 
-    spark, folder = pieces.sparkSession, new_work_dir(pieces.sparkSession, "packing")
+    spark, folder = rows.sparkSession, new_work_dir(rows.sparkSession, "packing")
     fields = [StructField(name, field.dataType) for name, field in zip(own, schema, strict=True)]
-    numbered = pieces.toDF(*own).mapInArrow(number, StructType([*fields, StructField("task", LongType()), StructField("nth", LongType())]))
+    numbered = rows.mapInArrow(number, StructType([*fields, StructField("task", LongType()), StructField("nth", LongType())]))
     numbered.write.mode("overwrite").parquet(f"{folder}/pieces")
     numbered = spark.read.parquet(f"{folder}/pieces")
     by_task = numbered.groupBy(F.col(own_length).alias("length"), "task").agg(F.count("*").alias("n"))

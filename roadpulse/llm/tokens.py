@@ -45,7 +45,7 @@ def _tokenizer(tokenizer_json: str) -> Tokenizer:
 class TextEncoder:
     """Encodes texts to little-endian 32-bit ids, the same ones as the tokenizer gives for whole texts."""
 
-    def __init__(self, tokenizer_json: str, most_words: int = 600_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 200_000):
         self.tokenizer = _tokenizer(tokenizer_json)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge, self.most_words = self.tokenizer.model.tokenize, most_words
