@@ -11,17 +11,22 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from roadpulse.llm.textarrays import small_batches
+from roadpulse.llm.textarrays import document_slices, small_batches, text_buffers
 
-PARTS = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ɏ]+(?![\w'])|\s*\S+|\s+")
+PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?![\w'])|\n(?=[A-Za-zÀ-ÖØ-öø-ɏ])|\s*\S+|\s+")
 #: White space to Python but not to the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-#: Signs that often end a word; they never share a token with it.
-MARKS = (",", ".", ";", ":", "!", "?")
+#: Signs that often end a word, all but the apostrophe; they never share a token with it.
+MARKS = punctuation.replace("'", "")
+#: Bytes of text whose words are looked up together, each distinct one once.
+TEXT_BYTES = 1 << 22
 
 
 class _Memo(dict):
@@ -45,7 +50,7 @@ def _tokenizer(tokenizer_json: str) -> Tokenizer:
 class TextEncoder:
     """Encodes texts to little-endian 32-bit ids, the same ones as the tokenizer gives for whole texts."""
 
-    def __init__(self, tokenizer_json: str, most_words: int = 200_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 400_000):
         self.tokenizer = _tokenizer(tokenizer_json)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge, self.most_words = self.tokenizer.model.tokenize, most_words
@@ -53,16 +58,16 @@ class TextEncoder:
         self.signs = _Memo(lambda code: byte_level.pre_tokenize_str(chr(code))[0][0])
         self.space = self.signs[32]
         self.words = _Memo(self._word)
-        self.spaced = _Memo(self._spaced)
+        self.spaced = _Memo(lambda word: self._letters(word, self.space))
 
     def _word(self, word: str) -> bytes:
-        if word.isalpha() or word[0] == " " and word[1:].isalpha():
-            return self._letters(word)
-        return self._whole(word)
+        if word[0] == " " and word[1:].isalpha():
+            return self.spaced[word[1:]]
+        return self._letters(word) if word.isalpha() else self._whole(word)
 
-    def _letters(self, word: str) -> bytes:
-        signs = word.replace(" ", self.space) if word.isascii() else word.translate(self.signs)
-        return array("I", [t.id for t in self.merge(signs)]).tobytes()
+    def _letters(self, word: str, before: str = "") -> bytes:
+        signs = word if word.isascii() else word.translate(self.signs)
+        return array("I", [t.id for t in self.merge(before + signs)]).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -72,10 +77,9 @@ class TextEncoder:
 
     def _spaced(self, part: str) -> bytes | None:
         """Ids of a space and this part; none where the next space would belong to a longer run of white space."""
-        if part.isalpha():
-            return self._letters(" " + part)
-        if part[-1:] in MARKS and part[:-1].isalpha():
-            return self.spaced[part[:-1]] + self.words[part[-1]]
+        word = part.rstrip(MARKS)
+        if word.isalpha():
+            return self.spaced[word] + self.words[part[len(word) :]]
         return None if not part or part[-1].isspace() or SEPARATORS.search(part) else self._parts(" " + part)
 
     def forget(self) -> None:
@@ -85,18 +89,35 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a null has none, as an empty text."""
-        for memo in (self.words, self.spaced):
-            if len(memo) > self.most_words:
-                memo.clear()
-        if not text:
-            return b""
-        if any(token in text for token in self.added):
-            return self._whole(text)
-        first, *others = text.split(" ")
-        try:
-            return b"".join([self._spaced(first) and self._parts(first), *map(self.spaced.__getitem__, others)])
-        except TypeError:  # a part without ids of its own
-            return self._whole(text) if SEPARATORS.search(text) else self._parts(text)
+        return self.encode_all(pa.array([text], pa.string()))[0]
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text.  Every distinct word of the texts is looked up once, however often they use it."""
+        split = pc.split_pattern(texts, " ")
+        bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(split), 0).to_pylist()])
+        parts = split.flatten().dictionary_encode()
+        distinct, places = parts.dictionary.to_numpy(zero_copy_only=False).tolist(), parts.indices  # faster than to_pylist
+        # Only plain words are remembered; most others are rare.
+        ids = pa.array([self.spaced[x] if x.isalpha() else self._spaced(x) for x in distinct], pa.large_binary()).take(places)
+        _, ends, data = ids.buffers()
+        ends, data = np.frombuffer(ends, np.int64), memoryview(data or b"")
+        odd = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))  # parts without ids of their own
+        odd_before = np.searchsorted(odd, bounds)
+        out = []
+        for i, text in enumerate(texts.to_pylist()):
+            low, high = bounds[i : i + 2]
+            if not text:
+                out.append(b"")
+            elif any(token in text for token in self.added):
+                out.append(self._whole(text))
+            elif odd_before[i] < odd_before[i + 1]:
+                out.append(self._whole(text) if SEPARATORS.search(text) else self._parts(text))
+            else:
+                first = self._parts(distinct[places[int(low)].as_py()])
+                out.append(b"".join([first, data[ends[low + 1] : ends[high]]]))
+        if len(self.words) + len(self.spaced) > self.most_words:
+            self.forget()
+        return out
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -104,7 +125,9 @@ def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> It
     encoder = TextEncoder(tokenizer_json)
     try:
         for batch in small_batches(batches):
-            yield batch, [encoder.encode(text.as_py()) for text in batch.column("text")]
+            texts = batch.column("text")
+            slices = document_slices(text_buffers(texts)[0], TEXT_BYTES)
+            yield batch, [ids for low, high in slices for ids in encoder.encode_all(texts.slice(low, high - low))]
     finally:
         encoder.forget()
 
